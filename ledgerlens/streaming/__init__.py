@@ -1,0 +1,8 @@
+"""No streaming operators.
+
+Every input of the model is a published snapshot that is loaded once and
+rebuilt on demand, so there are no watermarks, windows over event time or
+stateful stream operators here. Incremental loads are handled by the
+write-once raw layer in :mod:`ledgerlens.plans.rebuild`, which resumes from
+the first table that is not yet stored.
+"""
