@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators.typing import Checked
-from ledgerlens.plans import detail, raw_audits, reports
+from ledgerlens.plans import acceptance, analysis, detail, model, raw_audits, rebuild, reports, staged_audits
+from ledgerlens.sources import export
 from ledgerlens.plans.pipeline import BankingModel
 from ledgerlens.sources.store import read_stored, run_location, store_table
 from ledgerlens.sources.tables import RawTables
@@ -218,3 +219,236 @@ def required_period_coverage_rates(spark: SparkSession, source_dir: str) -> Data
     """Coverage of the modelled rates over the months of the reported capital quarters."""
     raw = RawTables(spark, source_dir)
     return raw_audits.required_period_coverage_rates(raw.adi_quarterly_raw(), raw.rate_monthly_raw())
+
+
+# Staged audits and reconciliations ---------------------------------------------
+
+
+def null_pattern_audit_bank_quarterly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Liquidity ratios missing where their availability rule does not say so, and the reverse."""
+    return staged_audits.null_pattern_audit_bank_quarterly(_model(spark, source_dir).stage_bank_quarterly.rows)
+
+
+def value_rule_audit_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sign, zero and month-end rule violations of the staged rates."""
+    return staged_audits.value_rule_audit_rates(_model(spark, source_dir).stage_rates_monthly.rows)
+
+
+def entity_calendar_audit_bank_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged banks whose monthly history misses the expected calendar."""
+    return staged_audits.entity_calendar_audit_bank_monthly(_model(spark, source_dir).stage_bank_monthly.rows)
+
+
+def calendar_set_diff_bank_cpi(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Month ends in only one of the bank fact and the monthly price index."""
+    m = _model(spark, source_dir)
+    return staged_audits.calendar_set_diff_bank_cpi(m.fact_bank_monthly.rows, m.stage_cpi_monthly.rows)
+
+
+def multiset_reconcile_staging_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whole-row reconciliation of the monthly staging rows with the monthly fact."""
+    m = _model(spark, source_dir)
+    return staged_audits.multiset_reconcile_staging_fact(m.stage_bank_monthly.rows, m.fact_bank_monthly.rows)
+
+
+def keyed_reconcile_cpi_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Headline index agreement between the quarterly and monthly publications."""
+    m = _model(spark, source_dir)
+    return staged_audits.keyed_reconcile_cpi_index(m.stage_cpi_quarterly.rows, m.stage_cpi_monthly.rows)
+
+
+def expectation_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The rate staging suite as PASS/FAIL rows."""
+    m = _model(spark, source_dir)
+    return staged_audits.expectation_report_rates(m.stage_rates_monthly.rows, m.raw.rate_monthly_raw())
+
+
+def history_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows, entities, periods and span of every staged table."""
+    m = _model(spark, source_dir)
+    return staged_audits.history_summary(
+        {
+            "stage_bank_monthly": (m.stage_bank_monthly.rows, "bank_code"),
+            "stage_bank_quarterly": (m.stage_bank_quarterly.rows, "bank_code"),
+            "stage_price_detail": (detail.stage_price_detail(m.raw.sheet_rows(), m.raw.series_register()).rows, "series_id"),
+            "stage_rates_monthly": (m.stage_rates_monthly.rows, None),
+            "stage_cpi_monthly": (m.stage_cpi_monthly.rows, None),
+            "stage_cpi_quarterly": (m.stage_cpi_quarterly.rows, None),
+        }
+    )
+
+
+def latest_rate_months(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five most recent staged rate months."""
+    return staged_audits.latest_rate_months(_model(spark, source_dir).stage_rates_monthly.rows)
+
+
+def full_outer_align_rates_cpi(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rates and monthly price index on the union of their month ends."""
+    m = _model(spark, source_dir)
+    return staged_audits.full_outer_align_rates_cpi(m.stage_rates_monthly.rows, m.stage_cpi_monthly.rows)
+
+
+def quarterly_rate_means(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Guarded quarterly means of the rates over the whole history."""
+    return staged_audits.quarterly_rate_means(_model(spark, source_dir).stage_rates_monthly.rows)
+
+
+# Acceptance --------------------------------------------------------------------
+
+
+def grain_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Grain checks of the staged inputs before the facts are built."""
+    return acceptance.grain_audit(_model(spark, source_dir))
+
+
+def join_cardinality_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trial joins of the monthly bank fact to its lookups."""
+    return acceptance.join_cardinality_audit(_model(spark, source_dir))
+
+
+def rollup_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bank quarters whose quarterly rate means are absent or incomplete."""
+    return acceptance.rollup_completeness(_model(spark, source_dir))
+
+
+def date_key_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Calendar coverage of every fact date."""
+    return acceptance.date_key_coverage(_model(spark, source_dir))
+
+
+def dimension_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The bank dimension against staging."""
+    m = _model(spark, source_dir)
+    return acceptance.dimension_audit(m.dim_bank, m.stage_bank_monthly.rows)
+
+
+def table_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row and key inventory of the star schema."""
+    return acceptance.table_inventory(_model(spark, source_dir))
+
+
+def relationship_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The six dimension-to-fact relationships."""
+    return acceptance.relationship_audit(_model(spark, source_dir))
+
+
+def star_join_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each bank fact joined to all its dimensions and macro fact at once."""
+    return acceptance.star_join_audit(_model(spark, source_dir))
+
+
+def model_acceptance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Inventory, relationship and star-join checks as one PASS/FAIL list."""
+    return acceptance.model_acceptance(_model(spark, source_dir))
+
+
+# Analyses ----------------------------------------------------------------------
+
+
+def balances_by_sector(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest-month balances per bank sector."""
+    m = _model(spark, source_dir)
+    return analysis.balances_by_sector(m.fact_bank_monthly.rows, m.dim_bank)
+
+
+def capital_by_sector(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest-quarter capital and risk-weighted assets per bank sector."""
+    m = _model(spark, source_dir)
+    return analysis.capital_by_sector(m.fact_bank_quarterly.rows, m.dim_bank)
+
+
+def sector_balance_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly balance history per sector and for all banks."""
+    m = _model(spark, source_dir)
+    return analysis.sector_balance_history(m.fact_bank_monthly.rows, m.dim_bank)
+
+
+def loan_to_deposit_ratio_by_bank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest-month loan-to-deposit ratio per bank and for all banks."""
+    return analysis.loan_to_deposit_ratio_by_bank(_model(spark, source_dir).fact_bank_monthly.rows)
+
+
+def total_assets_yoy_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Annual asset growth for every bank and month end, and for all banks."""
+    return analysis.total_assets_yoy_history(_model(spark, source_dir).fact_bank_monthly.rows)
+
+
+def single_bank_ratios(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Published capital, liquidity and funding ratios for one-bank selections."""
+    m = _model(spark, source_dir)
+    return analysis.single_bank_ratios(m.fact_bank_quarterly.rows, m.dim_bank)
+
+
+def fact_rows_for_selection(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly fact rows of major banks during 2025, selected through the dimensions."""
+    m = _model(spark, source_dir)
+    return analysis.fact_rows_for_selection(m.fact_bank_monthly.rows, m.dim_bank)
+
+
+def entity_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each bank's share of total assets at every month end."""
+    return analysis.entity_share(_model(spark, source_dir).fact_bank_monthly.rows)
+
+
+def component_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All-bank loan mix per month end."""
+    return analysis.component_mix(_model(spark, source_dir).fact_bank_monthly.rows)
+
+
+def measure_leaders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Highest and lowest bank per published ratio and quarter end."""
+    return analysis.measure_leaders(_model(spark, source_dir).fact_bank_quarterly.rows)
+
+
+def cross_entity_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Spread between highest and lowest bank per published ratio and quarter end."""
+    return analysis.cross_entity_range(_model(spark, source_dir).fact_bank_quarterly.rows)
+
+
+def top_n_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Combined asset share of the four largest banks per month end."""
+    return analysis.top_n_concentration(_model(spark, source_dir).fact_bank_monthly.rows)
+
+
+def period_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Year-on-year change of each bank's CET1 ratio in percentage points."""
+    return analysis.period_change(_model(spark, source_dir).fact_bank_quarterly.rows)
+
+
+def measure_spread(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Interbank and bill rate spreads over the policy target in basis points."""
+    return analysis.measure_spread(_model(spark, source_dir).fact_macro_monthly.rows)
+
+
+def raw_to_fact_lineage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every registered bank's monthly rows traced from raw to fact."""
+    m = _model(spark, source_dir)
+    return analysis.raw_to_fact_lineage(m.dim_bank, m.stage_bank_monthly.classified, m.fact_bank_monthly.classified)
+
+
+# Storage jobs ------------------------------------------------------------------
+
+
+def raw_layer_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store every raw table once in a fresh raw layer and report each table's status."""
+    return rebuild.raw_layer_load(spark, RawTables(spark, source_dir), run_location(spark, "raw_layer"))
+
+
+def rebuild_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the whole model in a fresh location and report each step's status."""
+    return rebuild.rebuild_model(spark, source_dir, run_location(spark, "model"))
+
+
+def build_dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store and return the calendar dimension of the model's span."""
+    path = f"{run_location(spark, 'dim_date')}/dim_date"
+    store_table(spark, model.dim_date(spark), path)
+    return read_stored(spark, path)
+
+
+def typed_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the monthly macro fact once as floating-point report columns and return it."""
+    path = f"{run_location(spark, 'typed_export')}/fact_macro_monthly"
+    store_table(spark, export.typed_export(_model(spark, source_dir).fact_macro_monthly.rows), path)
+    return read_stored(spark, path)

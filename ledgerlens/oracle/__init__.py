@@ -1,0 +1,7 @@
+"""Reference SQL of the queries whose results SQL can state.
+
+Each entry is DuckDB SQL over the raw tables, registered as views under
+their names. The tests run it next to the Spark job and compare results.
+"""
+
+ORACLE_SQL: dict[str, str] = {}

@@ -175,3 +175,97 @@ def display_format(overview: DataFrame) -> DataFrame:
             ["loan_to_deposit_ratio", "total_assets_yoy"],
         ).alias("display"),
     )
+
+
+CARD_MEASURES = {
+    "total_assets": "amount",
+    "total_loans": "amount",
+    "total_deposits": "amount",
+    "loan_to_deposit_ratio": "ratio",
+    "total_assets_yoy": "ratio",
+    "housing_loans": "amount",
+    "business_loans": "amount",
+    "household_deposits": "amount",
+}
+# Absolute tolerances of a measure check: amounts, and ratios or growth rates.
+AMOUNT_TOLERANCE = 1e-8
+RATIO_TOLERANCE = 1e-10
+
+
+def selection_cards(fact: DataFrame, selections: DataFrame) -> DataFrame:
+    """The monthly card measures under many selections at once.
+
+    ``selections`` has ``check_id``, ``banks`` (array of bank codes, NULL for
+    all banks) and ``month`` (a month end, NULL for all months). The fact is
+    reduced to one row per bank and date, plus one all-bank row per date
+    tagged with a NULL selector; each selection is exploded to its selectors
+    and joined to those rows on the selector (a NULL-safe equi-join), so no
+    selection is evaluated by its own scan and no pairs are enumerated.
+    """
+    sums = {
+        "assets": F.col("assets_million"),
+        "loans": F.col("loans_million"),
+        "deposits": F.col("deposits_million"),
+        "housing": F.col("owner_occupied_loans_million") + F.col("investment_loans_million"),
+        "business": F.col("business_loans_million"),
+        "household": F.col("household_deposits_million"),
+    }
+    per_bank = period_totals(fact, sums, ["bank_code"])
+    per_date = per_bank.groupBy("report_date").agg(*[F.sum(k).alias(k) for k in sums])
+    tagged = per_bank.withColumnRenamed("bank_code", "_sel").unionByName(
+        per_date.withColumn("_sel", F.lit(None).cast("string"))
+    )
+    chosen = selections.where(F.col("banks").isNull()).select(
+        "check_id", "month", F.lit(None).cast("string").alias("_sel")
+    ).unionByName(
+        selections.where(F.col("banks").isNotNull()).select(
+            "check_id", "month", F.explode(F.array_distinct("banks")).alias("_sel")
+        )
+    )
+    joined = chosen.join(tagged, chosen["_sel"].eqNullSafe(tagged["_sel"]), "inner")
+    per_check = joined.groupBy("check_id", "month", "report_date").agg(*[F.sum(k).alias(k) for k in sums])
+    current = per_check.where(F.col("month").isNull() | (F.col("report_date") == F.col("month")))
+    card = latest_per_group(current, list(sums), ["check_id"])
+    card = with_prior(card, ["assets"], ["check_id"], 12, prior_totals=per_check.drop("month"))
+    return card.select(
+        "check_id",
+        "report_date",
+        scaled("assets", 1000).alias("total_assets"),
+        scaled("loans", 1000).alias("total_loans"),
+        scaled("deposits", 1000).alias("total_deposits"),
+        ratio("loans", "deposits").alias("loan_to_deposit_ratio"),
+        growth("assets", "prior_assets").alias("total_assets_yoy"),
+        scaled("housing", 1000).alias("housing_loans"),
+        scaled("business", 1000).alias("business_loans"),
+        scaled("household", 1000).alias("household_deposits"),
+    )
+
+
+def measure_check(fact: DataFrame, expectations: DataFrame) -> DataFrame:
+    """PASS or FAIL per expectation ``(check_id, measure, banks, month, expected_value)``.
+
+    PASS when both values are NULL, or both are present and differ by less
+    than the measure's tolerance (1e-8 for amounts, 1e-10 for ratios and
+    growth). An expected NULL passes only on a NULL actual.
+    """
+    cards = selection_cards(fact, expectations.select("check_id", "banks", "month"))
+    actual = F.lit(None).cast("double")
+    for m in CARD_MEASURES:
+        actual = F.when(F.col("measure") == m, F.col(f"_c.{m}")).otherwise(actual)
+    tolerance = F.when(
+        F.col("measure").isin([m for m, k in CARD_MEASURES.items() if k == "ratio"]), F.lit(RATIO_TOLERANCE)
+    ).otherwise(F.lit(AMOUNT_TOLERANCE))
+    packed = cards.select("check_id", F.struct(*[c for c in cards.columns if c != "check_id"]).alias("_c"))
+    j = expectations.join(packed, "check_id", "left").select(
+        "check_id", "measure", actual.alias("actual_value"), F.col("expected_value").cast("double"), tolerance.alias("_tol")
+    )
+    ok = (F.col("actual_value").isNull() & F.col("expected_value").isNull()) | (
+        F.abs(F.col("actual_value") - F.col("expected_value")) < F.col("_tol")
+    )
+    return j.select(
+        "check_id",
+        "measure",
+        "actual_value",
+        "expected_value",
+        F.when(F.coalesce(ok, F.lit(False)), F.lit("PASS")).otherwise(F.lit("FAIL")).alias("status"),
+    )
