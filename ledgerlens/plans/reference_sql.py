@@ -521,6 +521,285 @@ REQUIRED_PERIOD_COVERAGE_RATES = (
     + " UNION ALL ".join(_coverage(s) for s in ("RTCRT", "RTCRI", "RTB90"))
 )
 
+
+# Staged audits and reconciliations ---------------------------------------------
+
+NULL_PATTERN_AUDIT_BANK_QUARTERLY = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) AS rows_checked, count(*) FILTER (WHERE {rule}) AS expected_missing, "
+    f"count(*) FILTER (WHERE {c} IS NULL) AS actual_missing, "
+    f"count(*) FILTER (WHERE ({c} IS NULL) <> ({rule})) AS violations "
+    f"FROM ({STAGE_BANK_QUARTERLY}) WHERE report_date IS NOT NULL"
+    for c, rule in [
+        ("lcr_ratio", "report_date < DATE '2018-01-01'"),
+        ("nsfr_ratio", "report_date < DATE '2018-01-01'"),
+        ("mlh_ratio", "true"),
+    ]
+)
+VALUE_RULE_AUDIT_RATES = " UNION ALL ".join(
+    [f"SELECT 'negative_{c}' AS rule_name, count(*) FILTER (WHERE {c} < 0) AS violation_count FROM ({STAGE_RATES_MONTHLY})" for c in RATES]
+    + [f"SELECT 'zero_{c}', count(*) FILTER (WHERE {c} = 0) FROM ({STAGE_RATES_MONTHLY})" for c in RATES]
+    + [f"SELECT 'not_month_end', count(*) FILTER (WHERE NOT {is_month_end('report_date')}) FROM ({STAGE_RATES_MONTHLY})"]
+)
+ENTITY_CALENDAR_AUDIT_BANK_MONTHLY = (
+    "SELECT * FROM (SELECT bank_code, count(*) AS row_count, count(DISTINCT report_date) AS period_count, "
+    f"min(report_date) AS first_date, max(report_date) AS last_date FROM ({STAGE_BANK_MONTHLY}) GROUP BY bank_code) "
+    "WHERE row_count <> 157 OR period_count <> 157 OR first_date IS DISTINCT FROM DATE '2013-07-31' "
+    "OR last_date IS DISTINCT FROM DATE '2026-07-31'"
+)
+CALENDAR_SET_DIFF_BANK_CPI = (
+    f"WITH a AS (SELECT DISTINCT report_date FROM ({FACT_BANK_MONTHLY}) WHERE report_date IS NOT NULL), "
+    f"b AS (SELECT DISTINCT report_date FROM ({STAGE_CPI_MONTHLY}) WHERE report_date IS NOT NULL) "
+    "SELECT report_date, 'only_bank' AS side FROM a WHERE report_date NOT IN (SELECT report_date FROM b) "
+    "UNION ALL SELECT report_date, 'only_cpi' FROM b WHERE report_date NOT IN (SELECT report_date FROM a)"
+)
+MULTISET_RECONCILE_STAGING_FACT = (
+    f"WITH a AS (SELECT {', '.join(FACT_BANK_MONTHLY_COLS)} FROM ({STAGE_BANK_MONTHLY})), b AS ({FACT_BANK_MONTHLY}) "
+    "SELECT (SELECT count(*) FROM a) AS a_rows, (SELECT count(*) FROM b) AS b_rows, "
+    "(SELECT count(*) FROM (SELECT * FROM a EXCEPT ALL SELECT * FROM b)) AS only_in_a, "
+    "(SELECT count(*) FROM (SELECT * FROM b EXCEPT ALL SELECT * FROM a)) AS only_in_b"
+)
+KEYED_RECONCILE_CPI_INDEX = (
+    f"WITH a AS (SELECT report_date, min(cpi_index) lo, max(cpi_index) hi, bool_or(cpi_index IS NULL) nl "
+    f"FROM ({STAGE_CPI_QUARTERLY}) WHERE report_date IS NOT NULL GROUP BY ALL), "
+    f"b AS (SELECT report_date, min(cpi_index) lo, max(cpi_index) hi, bool_or(cpi_index IS NULL) nl "
+    f"FROM ({STAGE_CPI_MONTHLY}) WHERE report_date IS NOT NULL AND {is_quarter_end('report_date')} GROUP BY ALL), "
+    "j AS (SELECT a.report_date AS ka, b.report_date AS kb, (a.lo IS NOT DISTINCT FROM b.lo AND a.hi IS NOT DISTINCT FROM b.hi "
+    "AND a.nl = b.nl) AS same FROM a FULL JOIN b ON a.report_date = b.report_date) "
+    "SELECT count(*) FILTER (WHERE ka IS NOT NULL AND kb IS NOT NULL) AS matched_keys, "
+    "count(*) FILTER (WHERE kb IS NULL) AS only_in_a, count(*) FILTER (WHERE ka IS NULL) AS only_in_b, "
+    "count(*) FILTER (WHERE ka IS NOT NULL AND kb IS NOT NULL AND NOT same) AS index_mismatches FROM j"
+)
+
+
+def _zero_raw(s: str) -> str:
+    return f"({number_text(s)} AND TRY_CAST({strip(s)} AS DOUBLE) = 0)"
+
+
+EXPECTATION_REPORT = (
+    f"WITH st AS ({STAGE_RATES_MONTHLY}), pairs AS ("
+    "SELECT 'row_count' AS check_name, (SELECT count(*) FROM st) AS actual_count, (SELECT count(*) FROM rate_monthly_raw) AS expected_count "
+    "UNION ALL SELECT 'distinct_dates', (SELECT count(DISTINCT report_date) FROM st), (SELECT count(*) FROM rate_monthly_raw) "
+    + " ".join(
+        f"UNION ALL SELECT 'null_{c}', (SELECT count(*) FILTER (WHERE {c} IS NULL) FROM st), "
+        f"(SELECT count(*) FILTER (WHERE {missing(r)}) FROM rate_monthly_raw) "
+        f"UNION ALL SELECT 'zero_{c}', (SELECT count(*) FILTER (WHERE {c} = 0) FROM st), "
+        f"(SELECT count(*) FILTER (WHERE {_zero_raw(r)}) FROM rate_monthly_raw)"
+        for c, r in RATES.items()
+    )
+    + ") SELECT check_name, CAST(actual_count AS BIGINT) AS actual_count, CAST(expected_count AS BIGINT) AS expected_count, "
+    "CASE WHEN actual_count = expected_count THEN 'PASS' ELSE 'FAIL' END AS status FROM pairs"
+)
+
+
+def _summary(name: str, src: str, entity: str | None) -> str:
+    ent = f"count(DISTINCT {entity})" if entity else "NULL"
+    return (
+        f"SELECT '{name}' AS table_name, count(*) AS row_count, CAST({ent} AS BIGINT) AS entity_count, "
+        f"count(DISTINCT report_date) AS period_count, min(report_date) AS first_date, max(report_date) AS last_date FROM ({src})"
+    )
+
+
+HISTORY_SUMMARY = " UNION ALL ".join(
+    [
+        _summary("stage_bank_monthly", STAGE_BANK_MONTHLY, "bank_code"),
+        _summary("stage_bank_quarterly", STAGE_BANK_QUARTERLY, "bank_code"),
+        _summary("stage_price_detail", STAGE_PRICE_DETAIL, "series_id"),
+        _summary("stage_rates_monthly", STAGE_RATES_MONTHLY, None),
+        _summary("stage_cpi_monthly", STAGE_CPI_MONTHLY, None),
+        _summary("stage_cpi_quarterly", STAGE_CPI_QUARTERLY, None),
+    ]
+)
+LATEST_RATE_MONTHS = (
+    "SELECT CAST(row_number() OVER (ORDER BY report_date DESC NULLS LAST, cash_rate_target_pct, interbank_cash_rate_pct, "
+    f"bank_bill_3m_pct) AS INTEGER) AS position, * FROM ({STAGE_RATES_MONTHLY}) "
+    "ORDER BY report_date DESC NULLS LAST, cash_rate_target_pct, interbank_cash_rate_pct, bank_bill_3m_pct LIMIT 5"
+)
+FULL_OUTER_ALIGN_RATES_CPI = (
+    "SELECT coalesce(r.report_date, c.report_date) AS report_date, r.cash_rate_target_pct, c.cpi_index, c.cpi_yoy_pct, "
+    "r.present IS NOT NULL AS in_rates, c.present IS NOT NULL AS in_cpi "
+    f"FROM (SELECT *, true AS present FROM ({STAGE_RATES_MONTHLY})) r "
+    f"FULL JOIN (SELECT *, true AS present FROM ({STAGE_CPI_MONTHLY})) c ON r.report_date = c.report_date"
+)
+
+# Acceptance ----------------------------------------------------------------------
+
+
+def _grain(name: str, src: str, keys: list[str], period_ok: str) -> str:
+    null_key = " OR ".join(f"{k} IS NULL" for k in keys)
+    k = ", ".join(keys)
+    return (
+        f"SELECT '{name}' AS input_name, count(*) AS row_count, count(DISTINCT report_date) AS period_count, "
+        f"(SELECT count(*) FROM (SELECT {k} FROM ({src}) WHERE NOT ({null_key}) GROUP BY ALL HAVING count(*) > 1)) AS duplicate_key_groups, "
+        f"count(*) FILTER (WHERE {null_key} OR NOT coalesce({period_ok}, false)) AS invalid_key_rows FROM ({src})"
+    )
+
+
+GRAIN_AUDIT = (
+    "SELECT *, CASE WHEN row_count > 0 AND duplicate_key_groups = 0 AND invalid_key_rows = 0 THEN 'PASS' ELSE 'FAIL' END AS status FROM ("
+    + " UNION ALL ".join(
+        [
+            _grain("stage_bank_monthly", STAGE_BANK_MONTHLY, ["bank_code", "report_date"], is_month_end("report_date")),
+            _grain("stage_bank_quarterly", STAGE_BANK_QUARTERLY, ["bank_code", "report_date"], is_quarter_end("report_date")),
+            _grain("stage_rates_monthly", STAGE_RATES_MONTHLY, ["report_date"], is_month_end("report_date")),
+            _grain("stage_cpi_monthly", STAGE_CPI_MONTHLY, ["report_date"], is_month_end("report_date")),
+            _grain("stage_cpi_quarterly", STAGE_CPI_QUARTERLY, ["report_date"], is_quarter_end("report_date")),
+        ]
+    )
+    + ")"
+)
+
+
+def _lookup(name: str, src: str, key: str, value: str) -> str:
+    return (
+        f"SELECT '{name}' AS lookup_name, (SELECT count(*) FROM f) AS rows_before, "
+        f"(SELECT count(*) FROM f LEFT JOIN ({src}) l ON f.report_date = l.{key}) AS rows_after, "
+        f"(SELECT count(*) FROM (SELECT {key} FROM ({src}) WHERE {key} IN (SELECT report_date FROM f) GROUP BY ALL HAVING count(*) > 1)) AS duplicated_keys, "
+        f"(SELECT count(*) FROM f WHERE report_date NOT IN (SELECT {key} FROM ({src}) WHERE {key} IS NOT NULL)) AS unmatched_rows, "
+        f"(SELECT count(*) FROM f JOIN ({src}) l ON f.report_date = l.{key} WHERE l.{value} IS NULL) AS null_value_rows"
+    )
+
+
+JOIN_CARDINALITY_AUDIT = f"WITH f AS ({FACT_BANK_MONTHLY}) " + " UNION ALL ".join(
+    [
+        _lookup("rates", STAGE_RATES_MONTHLY, "report_date", "cash_rate_target_pct"),
+        _lookup("cpi", STAGE_CPI_MONTHLY, "report_date", "cpi_index"),
+        _lookup("calendar", DIM_DATE, "calendar_date", "month_end_date"),
+    ]
+)
+ROLLUP_COMPLETENESS = (
+    f"WITH req AS (SELECT DISTINCT report_date FROM ({FACT_BANK_QUARTERLY})), mq AS ({FACT_MACRO_QUARTERLY}), "
+    f"g AS ({QUARTER_MEANS}) "
+    "SELECT * FROM (SELECT req.report_date, CASE WHEN mq.report_date IS NULL THEN 'absent' "
+    "WHEN NOT coalesce(g.complete_months, false) THEN 'incomplete_months' "
+    + "WHEN " + " OR ".join(f"mq.{c} IS NULL" for c in MEANS) + " THEN 'null_mean' END AS reason "
+    "FROM req LEFT JOIN mq ON req.report_date = mq.report_date LEFT JOIN g ON req.report_date = g.report_date) "
+    "WHERE reason IS NOT NULL"
+)
+
+
+def _scope(name: str, src: str, flag: str) -> str:
+    return (
+        f"SELECT '{name}' AS scope_name, count(*) AS required_rows, count(c.calendar_date) AS matched_rows, "
+        f"count(*) FILTER (WHERE c.calendar_date IS NULL) AS unmatched_rows, "
+        f"count(*) FILTER (WHERE c.{flag} = false) AS wrong_period_flags "
+        f"FROM ({src}) s LEFT JOIN cal c ON s.report_date = c.calendar_date"
+    )
+
+
+DATE_KEY_COVERAGE = (
+    f"WITH cal AS ({DIM_DATE}), mq AS ({FACT_MACRO_QUARTERLY}) "
+    "SELECT *, CASE WHEN required_rows > 0 AND unmatched_rows = 0 AND wrong_period_flags = 0 THEN 'PASS' ELSE 'FAIL' END AS status FROM ("
+    + " UNION ALL ".join(
+        [
+            _scope("bank_monthly", FACT_BANK_MONTHLY, "is_month_end"),
+            _scope("bank_quarterly", FACT_BANK_QUARTERLY, "is_quarter_end"),
+            _scope("macro_monthly", FACT_MACRO_MONTHLY, "is_month_end"),
+            _scope("macro_quarterly", "SELECT * FROM mq", "is_quarter_end"),
+            _scope(
+                "quarter_months",
+                "SELECT last_day(report_date - to_months(k)) AS report_date FROM mq, (SELECT unnest([0, 1, 2]) AS k)",
+                "is_month_end",
+            ),
+        ]
+    )
+    + ")"
+)
+DIMENSION_AUDIT = (
+    f"WITH st AS ({STAGE_BANK_MONTHLY}) SELECT "
+    "(SELECT count(*) FROM (SELECT bank_code FROM bank_register GROUP BY ALL HAVING count(*) > 1)) AS duplicate_keys, "
+    "CAST(abs((SELECT count(*) FROM bank_register) - (SELECT count(DISTINCT bank_code) FROM st)) AS BIGINT) AS size_difference, "
+    "(SELECT count(*) FROM bank_register WHERE "
+    + " OR ".join(missing(c) for c in ["bank_code", "bank_abn", "bank_name"])
+    + ") AS blank_attributes, "
+    "(SELECT count(*) FROM st WHERE EXISTS (SELECT 1 FROM bank_register b WHERE b.bank_code = st.bank_code "
+    "AND (b.bank_abn IS DISTINCT FROM st.bank_abn OR b.bank_name IS DISTINCT FROM st.bank_name))) AS attribute_mismatches"
+)
+
+
+def _inventory(name: str, src: str, keys: list[str]) -> str:
+    null_key = " OR ".join(f"{k} IS NULL" for k in keys)
+    uniq = (
+        f"count(DISTINCT {keys[0]})"
+        if len(keys) == 1
+        else f"(SELECT count(*) FROM (SELECT DISTINCT {', '.join(keys)} FROM ({src})))"
+    )
+    return (
+        f"SELECT '{name}' AS table_name, count(*) AS row_count, {uniq} AS unique_keys, "
+        f"count(*) FILTER (WHERE {null_key}) AS null_key_rows FROM ({src})"
+    )
+
+
+_MODEL_TABLES = [
+    ("dim_date", DIM_DATE, ["calendar_date"]),
+    ("dim_bank", "SELECT * FROM bank_register", ["bank_code"]),
+    ("fact_bank_monthly", FACT_BANK_MONTHLY, ["bank_code", "report_date"]),
+    ("fact_bank_quarterly", FACT_BANK_QUARTERLY, ["bank_code", "report_date"]),
+    ("fact_macro_monthly", FACT_MACRO_MONTHLY, ["report_date"]),
+    ("fact_macro_quarterly", FACT_MACRO_QUARTERLY, ["report_date"]),
+]
+TABLE_INVENTORY = (
+    "SELECT *, CASE WHEN row_count > 0 AND row_count = unique_keys AND null_key_rows = 0 THEN 'PASS' ELSE 'FAIL' END AS status FROM ("
+    + " UNION ALL ".join(_inventory(*t) for t in _MODEL_TABLES)
+    + ")"
+)
+
+
+def _relationship(name: str, parent: str, pkey: str, fact: str, fkey: str) -> str:
+    return (
+        f"SELECT '{name}' AS relationship_name, (SELECT count(*) FROM ({fact})) AS fact_rows, "
+        f"(SELECT count(*) FROM ({fact}) f LEFT JOIN ({parent}) p ON f.{fkey} = p.{pkey}) AS joined_rows, "
+        f"(SELECT count(*) FROM ({fact}) f WHERE NOT EXISTS (SELECT 1 FROM ({parent}) p WHERE p.{pkey} = f.{fkey})) AS unmatched_rows, "
+        f"(SELECT count(*) FROM (SELECT {pkey} FROM ({parent}) GROUP BY ALL HAVING {pkey} IS NULL OR count(*) > 1)) AS bad_parent_keys"
+    )
+
+
+RELATIONSHIP_AUDIT = (
+    "SELECT *, CASE WHEN joined_rows = fact_rows AND unmatched_rows = 0 AND bad_parent_keys = 0 THEN 'PASS' ELSE 'FAIL' END AS status FROM ("
+    + " UNION ALL ".join(
+        [
+            _relationship("bank_to_bank_monthly", "SELECT * FROM bank_register", "bank_code", FACT_BANK_MONTHLY, "bank_code"),
+            _relationship("bank_to_bank_quarterly", "SELECT * FROM bank_register", "bank_code", FACT_BANK_QUARTERLY, "bank_code"),
+            _relationship("date_to_bank_monthly", DIM_DATE, "calendar_date", FACT_BANK_MONTHLY, "report_date"),
+            _relationship("date_to_bank_quarterly", DIM_DATE, "calendar_date", FACT_BANK_QUARTERLY, "report_date"),
+            _relationship("date_to_macro_monthly", DIM_DATE, "calendar_date", FACT_MACRO_MONTHLY, "report_date"),
+            _relationship("date_to_macro_quarterly", DIM_DATE, "calendar_date", FACT_MACRO_QUARTERLY, "report_date"),
+        ]
+    )
+    + ")"
+)
+
+
+def _star(name: str, fact: str, macro: str) -> str:
+    return (
+        f"SELECT '{name}' AS frequency, (SELECT count(*) FROM ({fact})) AS bank_rows, count(*) AS joined_rows, "
+        "count(*) FILTER (WHERE b.bank_code IS NULL OR c.calendar_date IS NULL OR m.report_date IS NULL) AS unmatched_rows, "
+        "(SELECT count(*) FROM (SELECT bank_code, report_date FROM j2 GROUP BY ALL HAVING count(*) > 1)) AS duplicate_joined_keys "
+        f"FROM ({fact}) f LEFT JOIN bank_register b ON f.bank_code = b.bank_code "
+        "LEFT JOIN cal c ON f.report_date = c.calendar_date "
+        f"LEFT JOIN ({macro}) m ON f.report_date = m.report_date"
+    )
+
+
+def _star_keys(fact: str, macro: str) -> str:
+    return (
+        f"SELECT f.bank_code, f.report_date FROM ({fact}) f LEFT JOIN bank_register b ON f.bank_code = b.bank_code "
+        f"LEFT JOIN cal c ON f.report_date = c.calendar_date LEFT JOIN ({macro}) m ON f.report_date = m.report_date"
+    )
+
+
+STAR_JOIN_AUDIT = (
+    "SELECT *, CASE WHEN joined_rows = bank_rows AND unmatched_rows = 0 AND duplicate_joined_keys = 0 THEN 'PASS' ELSE 'FAIL' END AS status FROM ("
+    f"SELECT * FROM (WITH cal AS ({DIM_DATE}), j2 AS ({_star_keys(FACT_BANK_MONTHLY, FACT_MACRO_MONTHLY)}) "
+    f"{_star('monthly', FACT_BANK_MONTHLY, FACT_MACRO_MONTHLY)}) UNION ALL "
+    f"SELECT * FROM (WITH cal AS ({DIM_DATE}), j2 AS ({_star_keys(FACT_BANK_QUARTERLY, FACT_MACRO_QUARTERLY)}) "
+    f"{_star('quarterly', FACT_BANK_QUARTERLY, FACT_MACRO_QUARTERLY)}))"
+)
+MODEL_ACCEPTANCE = (
+    f"SELECT 'table_inventory' AS check_group, table_name AS check_name, status FROM ({TABLE_INVENTORY}) UNION ALL "
+    f"SELECT 'relationship_audit', relationship_name, status FROM ({RELATIONSHIP_AUDIT}) UNION ALL "
+    f"SELECT 'star_join_audit', frequency, status FROM ({STAR_JOIN_AUDIT})"
+)
+
 REFERENCE_SQL: dict[str, str] = {
     "stage_bank_monthly": STAGE_BANK_MONTHLY,
     "stage_bank_quarterly": STAGE_BANK_QUARTERLY,
@@ -553,4 +832,23 @@ REFERENCE_SQL: dict[str, str] = {
     "serial_date_modes": SERIAL_DATE_MODES,
     "institution_quality_scorecard": INSTITUTION_QUALITY_SCORECARD,
     "required_period_coverage_rates": REQUIRED_PERIOD_COVERAGE_RATES,
+    "null_pattern_audit_bank_quarterly": NULL_PATTERN_AUDIT_BANK_QUARTERLY,
+    "value_rule_audit_rates": VALUE_RULE_AUDIT_RATES,
+    "entity_calendar_audit_bank_monthly": ENTITY_CALENDAR_AUDIT_BANK_MONTHLY,
+    "calendar_set_diff_bank_cpi": CALENDAR_SET_DIFF_BANK_CPI,
+    "multiset_reconcile_staging_fact": MULTISET_RECONCILE_STAGING_FACT,
+    "keyed_reconcile_cpi_index": KEYED_RECONCILE_CPI_INDEX,
+    "expectation_report": EXPECTATION_REPORT,
+    "history_summary": HISTORY_SUMMARY,
+    "latest_rate_months": LATEST_RATE_MONTHS,
+    "full_outer_align_rates_cpi": FULL_OUTER_ALIGN_RATES_CPI,
+    "grain_audit": GRAIN_AUDIT,
+    "join_cardinality_audit": JOIN_CARDINALITY_AUDIT,
+    "rollup_completeness": ROLLUP_COMPLETENESS,
+    "date_key_coverage": DATE_KEY_COVERAGE,
+    "dimension_audit": DIMENSION_AUDIT,
+    "table_inventory": TABLE_INVENTORY,
+    "relationship_audit": RELATIONSHIP_AUDIT,
+    "star_join_audit": STAR_JOIN_AUDIT,
+    "model_acceptance": MODEL_ACCEPTANCE,
 }
