@@ -800,6 +800,184 @@ MODEL_ACCEPTANCE = (
     f"SELECT 'star_join_audit', frequency, status FROM ({STAR_JOIN_AUDIT})"
 )
 
+
+# Analyses ----------------------------------------------------------------------
+
+_SIX = {
+    "total_assets": "assets_million",
+    "total_loans": "loans_million",
+    "total_deposits": "deposits_million",
+    "housing_loans": "owner_occupied_loans_million + investment_loans_million",
+    "business_loans": "business_loans_million",
+    "household_deposits": "household_deposits_million",
+}
+BALANCES_BY_SECTOR = (
+    f"WITH f AS (SELECT x.*, b.sector FROM ({FACT_BANK_MONTHLY}) x JOIN bank_register b ON x.bank_code = b.bank_code), "
+    "e AS (SELECT sector, max(report_date) AS report_date FROM f GROUP BY ALL) "
+    "SELECT e.sector, e.report_date, "
+    + ", ".join(f"{dbl(f'sum({c})')} / 1000 AS {n}" for n, c in _SIX.items())
+    + " FROM e JOIN f ON f.sector = e.sector AND f.report_date = e.report_date GROUP BY e.sector, e.report_date"
+)
+CAPITAL_BY_SECTOR = (
+    f"WITH f AS (SELECT x.*, b.sector FROM ({FACT_BANK_QUARTERLY}) x JOIN bank_register b ON x.bank_code = b.bank_code), "
+    "e AS (SELECT sector, max(report_date) AS report_date FROM f GROUP BY ALL) "
+    "SELECT e.sector, e.report_date, CAST(sum(cet1_capital_million) AS DOUBLE) / 1000 AS cet1_capital, "
+    "CAST(sum(rwa_million) AS DOUBLE) / 1000 AS risk_weighted_assets "
+    "FROM e JOIN f ON f.sector = e.sector AND f.report_date = e.report_date GROUP BY e.sector, e.report_date"
+)
+SECTOR_BALANCE_HISTORY = (
+    f"WITH f AS ({FACT_BANK_MONTHLY}) "
+    "SELECT b.sector, f.report_date, count(*) AS bank_count, "
+    "CAST(sum(assets_million) AS DOUBLE) / 1000 AS total_assets, CAST(sum(loans_million) AS DOUBLE) / 1000 AS total_loans, "
+    "CAST(sum(deposits_million) AS DOUBLE) / 1000 AS total_deposits FROM f JOIN bank_register b ON f.bank_code = b.bank_code "
+    "GROUP BY b.sector, f.report_date UNION ALL "
+    "SELECT NULL, report_date, count(*), CAST(sum(assets_million) AS DOUBLE) / 1000, CAST(sum(loans_million) AS DOUBLE) / 1000, "
+    "CAST(sum(deposits_million) AS DOUBLE) / 1000 FROM f GROUP BY report_date"
+)
+LOAN_TO_DEPOSIT_RATIO_BY_BANK = (
+    f"WITH f AS ({FACT_BANK_MONTHLY}), "
+    "pb AS (SELECT bank_code, report_date, sum(loans_million) l, sum(deposits_million) d FROM f GROUP BY ALL), "
+    "pd AS (SELECT report_date, sum(l) l, sum(d) d FROM pb GROUP BY ALL), "
+    "rows AS (SELECT pb.* FROM pb JOIN (SELECT bank_code, max(report_date) e FROM pb GROUP BY ALL) x "
+    "ON pb.bank_code = x.bank_code AND pb.report_date = x.e UNION ALL "
+    "SELECT NULL, pd.* FROM pd WHERE report_date = (SELECT max(report_date) FROM pd)) "
+    f"SELECT bank_code, report_date, {bn('l')} AS loans_billion, {bn('d')} AS deposits_billion, "
+    f"{ratio('l', 'd')} AS loan_to_deposit_ratio FROM rows"
+)
+TOTAL_ASSETS_YOY_HISTORY = (
+    f"WITH f AS ({FACT_BANK_MONTHLY}), "
+    "t AS (SELECT bank_code, report_date, sum(assets_million) a FROM f GROUP BY ALL "
+    "UNION ALL SELECT NULL, report_date, sum(assets_million) FROM f GROUP BY report_date) "
+    f"SELECT c.bank_code, c.report_date, {bn('c.a')} AS assets_billion, {months_before('c.report_date')} AS prior_date, "
+    f"{bn('p.a')} AS prior_assets_billion, {ratio('c.a - p.a', 'p.a')} AS total_assets_yoy "
+    f"FROM t c LEFT JOIN t p ON c.bank_code IS NOT DISTINCT FROM p.bank_code AND p.report_date = {months_before('c.report_date')}"
+)
+SINGLE_BANK_RATIOS = (
+    f"WITH f AS ({FACT_BANK_QUARTERLY}), "
+    "l AS (SELECT f.bank_code, f.report_date, CAST(cet1_ratio AS DOUBLE) AS cet1_ratio, CAST(lcr_ratio AS DOUBLE) AS lcr, "
+    "CAST(nsfr_ratio AS DOUBLE) AS nsfr FROM f JOIN (SELECT bank_code, max(report_date) e FROM f GROUP BY ALL) x "
+    "ON f.bank_code = x.bank_code AND f.report_date = x.e), "
+    "pb AS (SELECT b.bank_code, l.report_date, l.cet1_ratio, l.lcr, l.nsfr FROM bank_register b LEFT JOIN l ON b.bank_code = l.bank_code) "
+    "SELECT * FROM pb UNION ALL SELECT NULL, "
+    + ", ".join(f"CASE WHEN count(*) = 1 THEN any_value({c}) END" for c in ["report_date", "cet1_ratio", "lcr", "nsfr"])
+    + " FROM pb"
+)
+FACT_ROWS_FOR_SELECTION = (
+    f"SELECT * FROM ({FACT_BANK_MONTHLY}) f WHERE report_date BETWEEN DATE '2025-01-01' AND DATE '2025-12-31' "
+    "AND bank_code IN (SELECT bank_code FROM bank_register WHERE sector = 'Major bank')"
+)
+ENTITY_SHARE = (
+    f"WITH f AS ({FACT_BANK_MONTHLY}) SELECT bank_code, report_date, {bn('assets_million')} AS assets_billion, "
+    f"{dbl('assets_million')} / NULLIF({dbl('sum(assets_million) OVER (PARTITION BY report_date)')}, 0) AS share FROM f"
+)
+COMPONENT_MIX = (
+    f"SELECT report_date, {bn('L')} AS loans_billion, {ratio('H', 'L')} AS housing_share, {ratio('B', 'L')} AS business_share, "
+    f"{ratio('H + B', 'L')} AS covered_share, 1 - {ratio('H + B', 'L')} AS remainder_share FROM ("
+    "SELECT report_date, sum(loans_million) L, sum(owner_occupied_loans_million + investment_loans_million) H, "
+    f"sum(business_loans_million) B FROM ({FACT_BANK_MONTHLY}) GROUP BY report_date)"
+)
+_RATIO_LONG = (
+    f"WITH f AS ({FACT_BANK_QUARTERLY}), lg AS ("
+    + " UNION ALL ".join(
+        f"SELECT bank_code, report_date, '{m}' AS measure, {m} AS value FROM f WHERE {m} IS NOT NULL"
+        for m in ["cet1_ratio", "lcr_ratio", "nsfr_ratio"]
+    )
+    + ") "
+)
+MEASURE_LEADERS = (
+    _RATIO_LONG
+    + ", ex AS (SELECT report_date, measure, max(value) hi, min(value) lo FROM lg GROUP BY ALL) "
+    "SELECT lg.report_date, lg.measure, 'highest' AS position, lg.bank_code, lg.value FROM lg JOIN ex "
+    "ON lg.report_date = ex.report_date AND lg.measure = ex.measure WHERE lg.value = ex.hi UNION ALL "
+    "SELECT lg.report_date, lg.measure, 'lowest', lg.bank_code, lg.value FROM lg JOIN ex "
+    "ON lg.report_date = ex.report_date AND lg.measure = ex.measure WHERE lg.value = ex.lo"
+)
+CROSS_ENTITY_RANGE = (
+    _RATIO_LONG
+    + "SELECT report_date, measure, count(*) AS bank_count, CAST((max(value) - min(value)) * 100 AS DOUBLE) AS range_pp "
+    "FROM lg GROUP BY ALL"
+)
+TOP_N_CONCENTRATION = (
+    f"WITH f AS ({FACT_BANK_MONTHLY}), r AS (SELECT report_date, assets_million, "
+    "row_number() OVER (PARTITION BY report_date ORDER BY assets_million DESC, bank_code) AS rk FROM f) "
+    f"SELECT report_date, count(*) AS bank_count, {bn('sum(assets_million) FILTER (WHERE rk <= 4)')} AS top_n_assets_billion, "
+    f"{ratio('sum(assets_million) FILTER (WHERE rk <= 4)', 'sum(assets_million)')} AS top_n_share FROM r GROUP BY report_date"
+)
+PERIOD_CHANGE = (
+    f"WITH f AS ({FACT_BANK_QUARTERLY}) SELECT c.bank_code, c.report_date, c.cet1_ratio, {months_before('c.report_date')} AS prior_date, "
+    "p.cet1_ratio AS prior_cet1_ratio, CAST((c.cet1_ratio - p.cet1_ratio) * 100 AS DOUBLE) AS change_pp "
+    f"FROM f c LEFT JOIN f p ON c.bank_code = p.bank_code AND p.report_date = {months_before('c.report_date')}"
+)
+MEASURE_SPREAD = (
+    "SELECT report_date, CAST((interbank_cash_rate_pct - cash_rate_target_pct) * 100 AS DOUBLE) AS interbank_spread_bp, "
+    f"CAST((bank_bill_3m_pct - cash_rate_target_pct) * 100 AS DOUBLE) AS bill_spread_bp FROM ({FACT_MACRO_MONTHLY})"
+)
+RAW_TO_FACT_LINEAGE = (
+    f"WITH sc AS ({STAGE_BANK_MONTHLY_CLASSIFIED}), st AS ({STAGE_BANK_MONTHLY}), fa AS ({FACT_BANK_MONTHLY}) "
+    "SELECT b.bank_code, "
+    "(SELECT count(*) FROM sc WHERE sc.bank_code = b.bank_code) AS raw_rows, "
+    "(SELECT count(*) FROM st WHERE st.bank_code = b.bank_code) AS staged_rows, "
+    "(SELECT count(*) FROM sc WHERE sc.bank_code = b.bank_code AND sc._bad) AS staging_quarantined, "
+    "(SELECT count(*) FROM fa WHERE fa.bank_code = b.bank_code) AS fact_rows, "
+    "(SELECT count(*) FROM st WHERE st.bank_code = b.bank_code) - (SELECT count(*) FROM fa WHERE fa.bank_code = b.bank_code) AS fact_rejected "
+    "FROM bank_register b"
+)
+
+# Detail sheets ---------------------------------------------------------------------
+
+
+def _family(sheet: str, pos: str) -> str:
+    return (
+        f"CASE WHEN {sheet} = 'Data1' AND {pos} <= 133 THEN 'index' WHEN {sheet} = 'Data1' THEN 'change' "
+        f"WHEN {sheet} = 'Data2' AND {pos} <= 15 THEN 'change' WHEN {sheet} = 'Data2' THEN 'contribution' ELSE 'change' END"
+    )
+
+
+NUMERIC_PROFILE_PRICE_DETAIL = (
+    f"SELECT sheet_name AS source_sheet, {_family('sheet_name', 'position')} AS family, count(DISTINCT series_id) AS series_count, "
+    f"count(*) AS rows_checked, count(*) FILTER (WHERE {missing('raw_value')}) AS missing_count, "
+    f"count(*) FILTER (WHERE NOT {missing('raw_value')} AND NOT {number_text('raw_value', True)}) AS cast_fail_count, "
+    f"count(*) FILTER (WHERE {num('raw_value')} < 0) AS negative_count, count(*) FILTER (WHERE {num('raw_value')} = 0) AS zero_count "
+    f"FROM ({DETAIL_CELLS}) GROUP BY ALL"
+)
+HEADER_SERIES = (
+    "SELECT workbook, sheet_name, p AS position, header_cells[p] AS series_id FROM "
+    f"({HEADERS}) h CROSS JOIN LATERAL (SELECT unnest(generate_series(2, len(h.header_cells))) AS p) g "
+    "WHERE header_cells[p] IS NOT NULL"
+)
+_qe = quarter_end(serial("period_raw"))
+SERIES_COVERAGE_PRICE_DETAIL = (
+    f"WITH c AS (SELECT workbook, sheet_name, series_id, CASE WHEN {number_text('raw_value', True)} THEN {_qe} END AS q "
+    f"FROM ({DETAIL_CELLS})), a AS (SELECT workbook, sheet_name, series_id, count(DISTINCT q) AS valid_periods, "
+    "min(q) AS first_date, max(q) AS last_date FROM c GROUP BY ALL) "
+    "SELECT s.workbook, s.sheet_name, s.series_id, coalesce(a.valid_periods, 0) AS valid_periods, a.first_date, a.last_date, "
+    f"CAST({quarter_idx('a.last_date')} - {quarter_idx('a.first_date')} + 1 - a.valid_periods AS BIGINT) AS gap_count "
+    f"FROM (SELECT DISTINCT workbook, sheet_name, series_id FROM ({HEADER_SERIES})) s "
+    "LEFT JOIN a ON s.workbook = a.workbook AND s.sheet_name = a.sheet_name AND s.series_id = a.series_id"
+)
+SHEET_LAYOUT_AUDIT = (
+    "SELECT workbook, sheet_name, CAST(len(header_cells) AS INTEGER) AS column_count, header_cells[1] AS first_header, "
+    + ", ".join(
+        f"CAST((SELECT count(*) FROM (SELECT unnest(generate_series(2, len(header_cells))) AS p) g "
+        f"WHERE header_cells[p] IS NOT NULL AND {_family('sheet_name', 'p')} = '{fam}') AS INTEGER) AS {fam}_columns"
+        for fam in ("index", "change", "contribution")
+    )
+    + f" FROM ({HEADERS})"
+)
+
+
+DETAIL_SERIES_CATALOG = (
+    f"WITH h AS ({HEADERS}), d AS (SELECT workbook, sheet_name, any_value(cells) AS dc FROM sheet_rows WHERE row_number = 1 GROUP BY ALL), "
+    "u AS (SELECT workbook, sheet_name, arg_min(cells, row_number) AS uc FROM sheet_rows WHERE cells[1] = 'Unit' GROUP BY ALL) "
+    "SELECT h.workbook, h.sheet_name, h.header_cells[p] AS series_id, "
+    + ", ".join(
+        f"{strip(f'string_split(d.dc[p], chr(59))[{i}]')} AS {name}" for i, name in [(1, "metric"), (2, "category_name"), (3, "region")]
+    )
+    + ", u.uc[p] AS unit FROM h LEFT JOIN d ON h.workbook = d.workbook AND h.sheet_name = d.sheet_name "
+    "LEFT JOIN u ON h.workbook = u.workbook AND h.sheet_name = u.sheet_name "
+    "CROSS JOIN LATERAL (SELECT unnest(generate_series(2, len(h.header_cells))) AS p) g WHERE h.header_cells[p] IS NOT NULL"
+)
+
 REFERENCE_SQL: dict[str, str] = {
     "stage_bank_monthly": STAGE_BANK_MONTHLY,
     "stage_bank_quarterly": STAGE_BANK_QUARTERLY,
@@ -851,4 +1029,23 @@ REFERENCE_SQL: dict[str, str] = {
     "relationship_audit": RELATIONSHIP_AUDIT,
     "star_join_audit": STAR_JOIN_AUDIT,
     "model_acceptance": MODEL_ACCEPTANCE,
+    "balances_by_sector": BALANCES_BY_SECTOR,
+    "capital_by_sector": CAPITAL_BY_SECTOR,
+    "sector_balance_history": SECTOR_BALANCE_HISTORY,
+    "loan_to_deposit_ratio_by_bank": LOAN_TO_DEPOSIT_RATIO_BY_BANK,
+    "total_assets_yoy_history": TOTAL_ASSETS_YOY_HISTORY,
+    "single_bank_ratios": SINGLE_BANK_RATIOS,
+    "fact_rows_for_selection": FACT_ROWS_FOR_SELECTION,
+    "entity_share": ENTITY_SHARE,
+    "component_mix": COMPONENT_MIX,
+    "measure_leaders": MEASURE_LEADERS,
+    "cross_entity_range": CROSS_ENTITY_RANGE,
+    "top_n_concentration": TOP_N_CONCENTRATION,
+    "period_change": PERIOD_CHANGE,
+    "measure_spread": MEASURE_SPREAD,
+    "raw_to_fact_lineage": RAW_TO_FACT_LINEAGE,
+    "numeric_profile_price_detail": NUMERIC_PROFILE_PRICE_DETAIL,
+    "series_coverage_price_detail": SERIES_COVERAGE_PRICE_DETAIL,
+    "sheet_layout_audit": SHEET_LAYOUT_AUDIT,
+    "detail_series_catalog": DETAIL_SERIES_CATALOG,
 }
