@@ -20,7 +20,7 @@ from ledgerlens.sources.tables import RawTables
 
 
 def _model(spark: SparkSession, source_dir: str) -> BankingModel:
-    return BankingModel(RawTables(spark, source_dir))
+    return BankingModel(RawTables(spark, source_dir), materialize=True)
 
 
 def _store_checked(spark: SparkSession, name: str, checked: Checked) -> DataFrame:

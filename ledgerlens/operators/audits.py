@@ -20,30 +20,47 @@ from ledgerlens.functions.text import is_missing, is_number_text, strip_cell
 PERIOD_INDEX = {"month": month_index, "quarter": quarter_index}
 
 
+# Cell classes of a numeric profile.
+MISSING, UNPARSEABLE, NEGATIVE, ZERO, POSITIVE = range(5)
+
+
+def cell_class(c: Column | str) -> Column:
+    """The class of a text cell: missing, unparseable, negative, zero or positive."""
+    value = strip_cell(c).try_cast("double")
+    return (
+        F.when(is_missing(c), F.lit(MISSING))
+        .when(~is_number_text(c, signs="+-"), F.lit(UNPARSEABLE))
+        .when(value < 0, F.lit(NEGATIVE))
+        .when(value == 0, F.lit(ZERO))
+        .otherwise(F.lit(POSITIVE))
+        .cast("tinyint")
+    )
+
+
 def numeric_profile(df: DataFrame, columns: list[str], metric_col: str = "metric") -> DataFrame:
     """Per text column: rows checked and missing, unparseable, negative and zero cells.
 
     Missing cells are NULL or blank after stripping; other cells parse when
-    they are plain decimal text with an optional sign. All counts come from
-    one aggregate over the table, unpivoted afterwards, so the rows are not
-    multiplied by the number of columns.
+    they are plain decimal text with an optional sign. Each cell is
+    classified once in a projection; one aggregate then counts the classes
+    of all columns, and its single row is unpivoted afterwards, so the rows
+    are never multiplied by the number of columns.
     """
+    classes = df.select(*[cell_class(c).alias(f"_k{i}") for i, c in enumerate(columns)])
     aggs = []
-    for c in columns:
-        missing = is_missing(c)
-        parses = is_number_text(c, signs="+-")
-        value = strip_cell(c).try_cast("double")
+    for i, c in enumerate(columns):
+        k = F.col(f"_k{i}")
         aggs.append(
             F.struct(
                 F.lit(c).alias(metric_col),
                 F.count(F.lit(1)).alias("rows_checked"),
-                F.count_if(missing).alias("missing_count"),
-                F.count_if(~missing & ~parses).alias("cast_fail_count"),
-                F.count_if(parses & (value < 0)).alias("negative_count"),
-                F.count_if(parses & (value == 0)).alias("zero_count"),
-            ).alias(f"_p{len(aggs)}")
+                F.count_if(k == MISSING).alias("missing_count"),
+                F.count_if(k == UNPARSEABLE).alias("cast_fail_count"),
+                F.count_if(k == NEGATIVE).alias("negative_count"),
+                F.count_if(k == ZERO).alias("zero_count"),
+            ).alias(f"_p{i}")
         )
-    one_row = df.agg(*aggs)
+    one_row = classes.agg(*aggs)
     return one_row.select(F.inline(F.array(*[F.col(f"_p{i}") for i in range(len(columns))])))
 
 

@@ -47,6 +47,4 @@ def enforce_constraints(
     reasons += [F.when(cond == F.lit(False), F.lit(name)) for name, cond in checks.items()]
     reasons.append(F.when(F.col("_duplicate_key"), F.lit("duplicate_key")))
     classified = joined.select(*df.columns, F.concat_ws(";", *reasons).alias("reason"))
-    rows = classified.where(F.col("reason") == "").select(*df.columns)
-    rejected = classified.where(F.col("reason") != "")
-    return Checked(rows, rejected, classified)
+    return Checked(classified, tuple(df.columns), (*df.columns, "reason"))

@@ -53,11 +53,33 @@ def serial_field(name: str, source: str, required: bool = False, then: Callable[
 
 @dataclass(frozen=True)
 class Checked:
-    """Rows that passed and rows that were set aside, from one shared plan."""
+    """Rows that passed and rows that were set aside, both derived from one classified plan.
+
+    ``classified`` holds every input row with a ``reason`` column that is
+    empty for rows that pass. ``row_cols`` and ``quarantine_cols`` project
+    it to the two outputs, so the classified rows can be materialised once
+    (see :meth:`checkpointed`) and both outputs read from that.
+    """
 
-    rows: DataFrame
-    quarantine: DataFrame
     classified: DataFrame
+    row_cols: tuple
+    quarantine_cols: tuple
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.classified.where(F.col("reason") == "").select(*self.row_cols)
+
+    @property
+    def quarantine(self) -> DataFrame:
+        return self.classified.where(F.col("reason") != "").select(*self.quarantine_cols)
+
+    def with_rows(self, *cols) -> "Checked":
+        """The same classification with a different projection of the passing rows."""
+        return Checked(self.classified, tuple(cols), self.quarantine_cols)
+
+    def checkpointed(self) -> "Checked":
+        """Materialise the classified rows in the checkpoint folder and cut their lineage."""
+        return Checked(self.classified.checkpoint(eager=True), self.row_cols, self.quarantine_cols)
 
 
 def type_fields(
@@ -86,8 +108,8 @@ def type_fields(
         *[v.alias(n) for n, v in typed.items()],
         F.concat_ws("; ", *bad).alias("reason"),
     )
-    rows = classified.where(F.col("reason") == "").select(*keep, *typed)
-    quarantine = classified.where(F.col("reason") != "").select(
-        *keep, *[F.col(f"_raw_{c}").alias(c) for c in raw_cols], "reason"
+    return Checked(
+        classified,
+        (*keep, *typed),
+        (*keep, *[F.col(f"_raw_{c}").alias(c) for c in raw_cols], "reason"),
     )
-    return Checked(rows, quarantine, classified)

@@ -121,10 +121,9 @@ def stage_price_detail(sheet_rows: DataFrame, series_register: DataFrame) -> Che
         keep=["workbook", "source_sheet", "series_id", "category_name", "metric", "unit"],
         carry=["row_number"],
     )
-    rows = checked.rows.select(
+    return checked.with_rows(
         "workbook", "source_sheet", "series_id", "report_date", "category_name", "metric", "unit", "metric_value"
     )
-    return Checked(rows, checked.quarantine, checked.classified)
 
 
 def _cell_flags(cells: DataFrame) -> DataFrame:

@@ -62,7 +62,7 @@ def fact_bank_monthly(staged: DataFrame) -> Checked:
         required=FACT_BANK_MONTHLY_COLUMNS,
         checks={"not_month_end": is_month_end("report_date")},
     )
-    return Checked(checked.rows.select(*FACT_BANK_MONTHLY_COLUMNS), checked.quarantine, checked.classified)
+    return checked.with_rows(*FACT_BANK_MONTHLY_COLUMNS)
 
 
 def fact_bank_quarterly(staged: DataFrame) -> Checked:
@@ -74,7 +74,7 @@ def fact_bank_quarterly(staged: DataFrame) -> Checked:
         required=required,
         checks={"not_quarter_end": is_quarter_end("report_date")},
     )
-    return Checked(checked.rows.select(*FACT_BANK_QUARTERLY_COLUMNS), checked.quarantine, checked.classified)
+    return checked.with_rows(*FACT_BANK_QUARTERLY_COLUMNS)
 
 
 def _single_match(df: DataFrame, values: list[str], prefix: str) -> DataFrame:
@@ -109,11 +109,7 @@ def fact_macro_monthly(bank_fact: DataFrame, rates: DataFrame, cpi: DataFrame) -
         F.when(F.coalesce(duplicate, F.lit(False)), F.lit("duplicate_match")),
     )
     classified = joined.select(*FACT_MACRO_MONTHLY_COLUMNS, reason.alias("reason"))
-    return Checked(
-        classified.where(F.col("reason") == "").select(*FACT_MACRO_MONTHLY_COLUMNS),
-        classified.where(F.col("reason") != ""),
-        classified,
-    )
+    return Checked(classified, tuple(FACT_MACRO_MONTHLY_COLUMNS), (*FACT_MACRO_MONTHLY_COLUMNS, "reason"))
 
 
 def fact_macro_quarterly(bank_fact: DataFrame, rates: DataFrame, cpi: DataFrame) -> Checked:
@@ -136,8 +132,4 @@ def fact_macro_quarterly(bank_fact: DataFrame, rates: DataFrame, cpi: DataFrame)
         F.when(F.col("_cpi_rows") > 1, F.lit("duplicate_match")),
     )
     classified = joined.select(*FACT_MACRO_QUARTERLY_COLUMNS, reason.alias("reason"))
-    return Checked(
-        classified.where(F.col("reason") == "").select(*FACT_MACRO_QUARTERLY_COLUMNS),
-        classified.where(F.col("reason") != ""),
-        classified,
-    )
+    return Checked(classified, tuple(FACT_MACRO_QUARTERLY_COLUMNS), (*FACT_MACRO_QUARTERLY_COLUMNS, "reason"))

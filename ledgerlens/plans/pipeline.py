@@ -1,9 +1,13 @@
-"""The banking model as one lazily built chain of plans.
+"""The banking model as one chain of plans from raw tables to facts.
 
 :class:`BankingModel` wires raw tables to staging, facts and the calendar.
-Nothing runs until a result is written or collected; each property returns
-the same DataFrame objects every time, so a query that uses a fact twice
-plans it once and Spark can reuse its exchanges.
+By default nothing runs until a result is written or collected. With
+``materialize=True`` every staging table and fact is checkpointed once into
+the shared checkpoint folder when first used: a query that reads a fact
+several times (audits comparing facts with each other, reports with several
+views) then scans it instead of rebuilding it from raw text each time, and
+a lost executor recomputes from the checkpoint rather than from the raw
+tables.
 """
 
 from __future__ import annotations
@@ -14,35 +18,42 @@ from pyspark.sql import DataFrame
 
 from ledgerlens.operators.typing import Checked
 from ledgerlens.plans import model, staging
+from ledgerlens.sources.store import work_root
 from ledgerlens.sources.tables import RawTables
 
 
 class BankingModel:
     """Staging tables, facts and calendar derived from one set of raw tables."""
 
-    def __init__(self, raw: RawTables):
+    def __init__(self, raw: RawTables, materialize: bool = False):
         self.raw = raw
         self.spark = raw.spark
+        self.materialize = materialize
+        if materialize:
+            work_root(self.spark)
+
+    def _ready(self, checked: Checked) -> Checked:
+        return checked.checkpointed() if self.materialize else checked
 
     @cached_property
     def stage_bank_monthly(self) -> Checked:
-        return staging.stage_bank_monthly(self.raw.madis_raw(), self.raw.bank_register())
+        return self._ready(staging.stage_bank_monthly(self.raw.madis_raw(), self.raw.bank_register()))
 
     @cached_property
     def stage_bank_quarterly(self) -> Checked:
-        return staging.stage_bank_quarterly(self.raw.adi_quarterly_raw(), self.raw.bank_register())
+        return self._ready(staging.stage_bank_quarterly(self.raw.adi_quarterly_raw(), self.raw.bank_register()))
 
     @cached_property
     def stage_rates_monthly(self) -> Checked:
-        return staging.stage_rates_monthly(self.raw.rate_monthly_raw())
+        return self._ready(staging.stage_rates_monthly(self.raw.rate_monthly_raw()))
 
     @cached_property
     def stage_cpi_monthly(self) -> Checked:
-        return staging.stage_cpi_monthly(self.raw.cpi_monthly_raw())
+        return self._ready(staging.stage_cpi_monthly(self.raw.cpi_monthly_raw()))
 
     @cached_property
     def stage_cpi_quarterly(self) -> Checked:
-        return staging.stage_cpi_quarterly(self.raw.cpi_quarterly_raw())
+        return self._ready(staging.stage_cpi_quarterly(self.raw.cpi_quarterly_raw()))
 
     @cached_property
     def dim_date(self) -> DataFrame:
@@ -50,23 +61,23 @@ class BankingModel:
 
     @cached_property
     def fact_bank_monthly(self) -> Checked:
-        return model.fact_bank_monthly(self.stage_bank_monthly.rows)
+        return self._ready(model.fact_bank_monthly(self.stage_bank_monthly.rows))
 
     @cached_property
     def fact_bank_quarterly(self) -> Checked:
-        return model.fact_bank_quarterly(self.stage_bank_quarterly.rows)
+        return self._ready(model.fact_bank_quarterly(self.stage_bank_quarterly.rows))
 
     @cached_property
     def fact_macro_monthly(self) -> Checked:
-        return model.fact_macro_monthly(
+        return self._ready(model.fact_macro_monthly(
             self.fact_bank_monthly.rows, self.stage_rates_monthly.rows, self.stage_cpi_monthly.rows
-        )
+        ))
 
     @cached_property
     def fact_macro_quarterly(self) -> Checked:
-        return model.fact_macro_quarterly(
+        return self._ready(model.fact_macro_quarterly(
             self.fact_bank_quarterly.rows, self.stage_rates_monthly.rows, self.stage_cpi_quarterly.rows
-        )
+        ))
 
     @cached_property
     def dim_bank(self) -> DataFrame:

@@ -50,13 +50,10 @@ def stage_bank_quarterly(adi_raw: DataFrame, register: DataFrame) -> Checked:
     checked = type_fields(
         matched, fields, keep=["bank_code", "bank_abn", "bank_name"], carry=["abn", "institution_name"]
     )
-    rows = checked.rows.withColumn(
-        "capital_framework",
-        regime_label(
-            "report_date", C.CAPITAL_FRAMEWORK_CUTOFF, C.CAPITAL_FRAMEWORK_BEFORE, C.CAPITAL_FRAMEWORK_AFTER
-        ),
+    label = regime_label(
+        "report_date", C.CAPITAL_FRAMEWORK_CUTOFF, C.CAPITAL_FRAMEWORK_BEFORE, C.CAPITAL_FRAMEWORK_AFTER
     )
-    return Checked(rows, checked.quarantine, checked.classified)
+    return checked.with_rows(*checked.row_cols, label.alias("capital_framework"))
 
 
 def stage_rates_monthly(rate_raw: DataFrame) -> Checked:

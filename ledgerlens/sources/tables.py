@@ -3,6 +3,13 @@
 Every raw sheet is stored as one Parquet table per name under a folder. The
 reader only names the table; column pruning and filters reach the Parquet
 scan through Catalyst because nothing here materialises data.
+
+A table that arrives in fewer files than the cluster has cores is read by
+few tasks (a Parquet row group is never split). When such a table is also
+small, :func:`spread_small` deals its rows round-robin over the cores once,
+so the text parsing that follows runs on every core. The decision reads
+only file metadata; large inputs, which come in many files, are left as
+they are and never shuffled for this.
 """
 
 from __future__ import annotations
@@ -23,20 +30,46 @@ RAW_TABLE_NAMES = (
 )
 
 
+# Largest input that is spread over the cores when it arrives in few files.
+SPREAD_MAX_BYTES = 1 << 30
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``{folder}/{name}.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def input_bytes(spark: SparkSession, df: DataFrame) -> int:
+    """Total size of the files a scan reads, from file-system metadata."""
+    sc = spark.sparkContext
+    conf = sc._jsc.hadoopConfiguration()
+    total = 0
+    for f in df.inputFiles():
+        path = sc._jvm.org.apache.hadoop.fs.Path(f)
+        total += path.getFileSystem(conf).getFileStatus(path).getLen()
+    return total
+
+
+def spread_small(spark: SparkSession, df: DataFrame, max_bytes: int = SPREAD_MAX_BYTES) -> DataFrame:
+    """Deal a small table stored in few files over all cores; return others unchanged."""
+    cores = spark.sparkContext.defaultParallelism
+    files = df.inputFiles()
+    if len(files) >= cores or input_bytes(spark, df) > max_bytes:
+        return df
+    return df.repartition(cores)
+
+
 @dataclass(frozen=True)
 class RawTables:
     """The raw inputs of the banking model, read lazily from one folder."""
 
     spark: SparkSession
     folder: str
+    spread: bool = False
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.folder, name)
+        df = read_table(self.spark, self.folder, name)
+        return spread_small(self.spark, df) if self.spread else df
 
     def madis_raw(self) -> DataFrame:
         return self.table("madis_raw")

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.reconcile import multiset_reconcile
+from ledgerlens.operators.typing import Checked
 from ledgerlens.plans import acceptance, staged_audits
 from ledgerlens.plans.pipeline import BankingModel
 from ledgerlens.sources.tables import RawTables
@@ -83,7 +84,8 @@ def test_missing_rate_month_flags_its_quarter(base):
     month = dt.date(q_end.year, q_end.month - 1, 1)
     rates = base.stage_rates_monthly.rows.where(F.trunc("report_date", "month") != F.lit(month))
     damaged = Damaged(base.raw)
-    damaged.__dict__["stage_rates_monthly"] = type(base.stage_rates_monthly)(rates, rates.limit(0), rates)
+    classified = rates.withColumn("reason", F.lit(""))
+    damaged.__dict__["stage_rates_monthly"] = Checked(classified, tuple(rates.columns), (*rates.columns, "reason"))
     flagged = {r.report_date: r.reason for r in acceptance.rollup_completeness(damaged).collect()}
     assert flagged.get(q_end) == "incomplete_months"
     row = damaged.fact_macro_quarterly.rows.where(F.col("report_date") == F.lit(q_end)).first()
