@@ -51,6 +51,13 @@ def is_number_text(c: Column | str, signs: str = "+-") -> Column:
     return F.coalesce(strip_cell(c).rlike(pattern), F.lit(False))
 
 
+def parse_stripped_decimal(stripped: Column, precision: int, scale: int, signs: str = "-") -> Column:
+    """:func:`parse_decimal` for text already stripped of surrounding white space."""
+    pattern = _SIGNED_DECIMAL if "+" in signs else _MINUS_DECIMAL
+    ok = F.coalesce(stripped.rlike(pattern), F.lit(False))
+    return F.when(ok, stripped.try_cast(DecimalType(precision, scale)))
+
+
 def parse_decimal(c: Column | str, precision: int, scale: int, signs: str = "-") -> Column:
     """Stripped plain decimal text cast to ``decimal(precision, scale)``.
 

@@ -16,15 +16,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import serial_to_date
-from ledgerlens.functions.text import CELL_WHITESPACE, is_missing, parse_decimal
+from ledgerlens.functions.text import parse_stripped_decimal, strip_cell
 
 
 @dataclass(frozen=True)
 class Field:
     """One typed output column read from one raw text column.
 
-    ``parse`` maps the raw Column to the typed value (NULL when it does not
-    parse). When ``required`` is true a missing cell is also quarantined.
+    ``parse`` maps the raw text, already stripped of surrounding white space,
+    to the typed value (NULL when it does not parse). When ``required`` is
+    true a missing cell is also quarantined.
     """
 
     name: str
@@ -35,7 +36,7 @@ class Field:
 
 def decimal_field(name: str, source: str, precision: int, scale: int) -> Field:
     """A plain-decimal text column rounded half away from zero to ``scale`` places."""
-    return Field(name, source, lambda c: parse_decimal(c, precision, scale, signs="-"))
+    return Field(name, source, lambda s: parse_stripped_decimal(s, precision, scale))
 
 
 def serial_field(name: str, source: str, required: bool = False, then: Callable[[Column], Column] | None = None) -> Field:
@@ -44,8 +45,8 @@ def serial_field(name: str, source: str, required: bool = False, then: Callable[
     ``then`` moves the label date to the period end it stands for.
     """
 
-    def parse(c: Column) -> Column:
-        d = serial_to_date(c, strip=CELL_WHITESPACE)
+    def parse(s: Column) -> Column:
+        d = serial_to_date(s)
         return then(d) if then is not None else d
 
     return Field(name, source, parse, required)
@@ -95,16 +96,23 @@ def type_fields(
     """
     keep = keep or []
     raw_cols = list(dict.fromkeys([*(carry or []), *(f.source for f in fields)]))
-    typed = {f.name: f.parse(F.col(f.source)) for f in fields}
+    sources = list(dict.fromkeys(f.source for f in fields))
+    stripped = df.select(
+        *[F.col(c) for c in keep],
+        *[F.col(c).alias(f"_raw_{c}") for c in raw_cols],
+        *[strip_cell(c).alias(f"_s_{c}") for c in sources],
+    )
+    typed = {f.name: f.parse(F.col(f"_s_{f.source}")) for f in fields}
     bad = []
     for f in fields:
         offending = typed[f.name].isNull()
         if not f.required:
-            offending = offending & ~is_missing(f.source)
+            s = F.col(f"_s_{f.source}")
+            offending = offending & s.isNotNull() & (s != F.lit(""))
         bad.append(F.when(offending, F.lit(f"invalid {f.source}")))
-    classified = df.select(
+    classified = stripped.select(
         *[F.col(c) for c in keep],
-        *[F.col(c).alias(f"_raw_{c}") for c in raw_cols],
+        *[F.col(f"_raw_{c}") for c in raw_cols],
         *[v.alias(n) for n, v in typed.items()],
         F.concat_ws("; ", *bad).alias("reason"),
     )

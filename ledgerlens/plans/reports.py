@@ -241,22 +241,30 @@ def selection_cards(fact: DataFrame, selections: DataFrame) -> DataFrame:
     )
 
 
+def selection_key(banks: Column, month: Column) -> Column:
+    """A text key naming one selection: the distinct sorted bank codes (or all) and the month."""
+    return F.to_json(F.struct(F.array_sort(F.array_distinct(banks)).alias("banks"), month.alias("month")))
+
+
 def measure_check(fact: DataFrame, expectations: DataFrame) -> DataFrame:
     """PASS or FAIL per expectation ``(check_id, measure, banks, month, expected_value)``.
 
     PASS when both values are NULL, or both are present and differ by less
     than the measure's tolerance (1e-8 for amounts, 1e-10 for ratios and
-    growth). An expected NULL passes only on a NULL actual.
+    growth). An expected NULL passes only on a NULL actual. Cards are
+    computed once per distinct selection, however many checks share it.
     """
-    cards = selection_cards(fact, expectations.select("check_id", "banks", "month"))
+    keyed = expectations.withColumn("_sel", selection_key(F.col("banks"), F.col("month")))
+    selections = keyed.select(F.col("_sel").alias("check_id"), "banks", "month").dropDuplicates(["check_id"])
+    cards = selection_cards(fact, selections).withColumnRenamed("check_id", "_sel")
     actual = F.lit(None).cast("double")
     for m in CARD_MEASURES:
         actual = F.when(F.col("measure") == m, F.col(f"_c.{m}")).otherwise(actual)
     tolerance = F.when(
         F.col("measure").isin([m for m, k in CARD_MEASURES.items() if k == "ratio"]), F.lit(RATIO_TOLERANCE)
     ).otherwise(F.lit(AMOUNT_TOLERANCE))
-    packed = cards.select("check_id", F.struct(*[c for c in cards.columns if c != "check_id"]).alias("_c"))
-    j = expectations.join(packed, "check_id", "left").select(
+    packed = cards.select("_sel", F.struct(*[c for c in cards.columns if c != "_sel"]).alias("_c"))
+    j = keyed.join(packed, "_sel", "left").select(
         "check_id", "measure", actual.alias("actual_value"), F.col("expected_value").cast("double"), tolerance.alias("_tol")
     )
     ok = (F.col("actual_value").isNull() & F.col("expected_value").isNull()) | (

@@ -30,7 +30,10 @@ RAW_TABLE_NAMES = (
 )
 
 
-# Largest input that is spread over the cores when it arrives in few files.
+# Inputs between these sizes are spread over the cores when they arrive in
+# fewer files than there are cores: smaller ones are cheaper to parse in one
+# task than to shuffle, larger ones come in many files on a cluster.
+SPREAD_MIN_BYTES = 8 << 20
 SPREAD_MAX_BYTES = 1 << 30
 
 
@@ -50,11 +53,16 @@ def input_bytes(spark: SparkSession, df: DataFrame) -> int:
     return total
 
 
-def spread_small(spark: SparkSession, df: DataFrame, max_bytes: int = SPREAD_MAX_BYTES) -> DataFrame:
-    """Deal a small table stored in few files over all cores; return others unchanged."""
+def spread_small(
+    spark: SparkSession, df: DataFrame, min_bytes: int = SPREAD_MIN_BYTES, max_bytes: int = SPREAD_MAX_BYTES
+) -> DataFrame:
+    """Deal a mid-sized table stored in few files over all cores; return others unchanged."""
     cores = spark.sparkContext.defaultParallelism
     files = df.inputFiles()
-    if len(files) >= cores or input_bytes(spark, df) > max_bytes:
+    if len(files) >= cores:
+        return df
+    size = input_bytes(spark, df)
+    if size < min_bytes or size > max_bytes:
         return df
     return df.repartition(cores)
 
