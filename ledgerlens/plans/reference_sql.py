@@ -978,6 +978,44 @@ DETAIL_SERIES_CATALOG = (
     "CROSS JOIN LATERAL (SELECT unnest(generate_series(2, len(h.header_cells))) AS p) g WHERE h.header_cells[p] IS NOT NULL"
 )
 
+
+# Storage -----------------------------------------------------------------------
+
+RAW_TABLES = [
+    "madis_raw",
+    "adi_quarterly_raw",
+    "bank_register",
+    "rate_monthly_raw",
+    "cpi_monthly_raw",
+    "cpi_quarterly_raw",
+    "sheet_rows",
+    "series_register",
+]
+RAW_LAYER_LOAD = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count, 'written' AS status FROM {t}" for t in RAW_TABLES
+)
+_STEPS = [
+    ("stage_bank_monthly", STAGE_BANK_MONTHLY),
+    ("stage_bank_quarterly", STAGE_BANK_QUARTERLY),
+    ("stage_rates_monthly", STAGE_RATES_MONTHLY),
+    ("stage_cpi_monthly", STAGE_CPI_MONTHLY),
+    ("stage_cpi_quarterly", STAGE_CPI_QUARTERLY),
+    ("stage_price_detail", STAGE_PRICE_DETAIL),
+    ("build_dim_date", DIM_DATE),
+    ("build_fact_bank_monthly", FACT_BANK_MONTHLY),
+    ("build_fact_bank_quarterly", FACT_BANK_QUARTERLY),
+    ("build_fact_macro_monthly", FACT_MACRO_MONTHLY),
+    ("build_fact_macro_quarterly", FACT_MACRO_QUARTERLY),
+]
+REBUILD_MODEL = (
+    "SELECT 'raw_layer_load' AS step_name, CAST(1 AS INTEGER) AS step_order, 'stored' AS status, "
+    f"CAST(({' + '.join(f'(SELECT count(*) FROM {t})' for t in RAW_TABLES)}) AS BIGINT) AS row_count "
+    + " ".join(
+        f"UNION ALL SELECT '{name}', CAST({i} AS INTEGER), 'stored', (SELECT count(*) FROM ({sql}))"
+        for i, (name, sql) in enumerate(_STEPS, start=2)
+    )
+)
+
 REFERENCE_SQL: dict[str, str] = {
     "stage_bank_monthly": STAGE_BANK_MONTHLY,
     "stage_bank_quarterly": STAGE_BANK_QUARTERLY,
@@ -1048,4 +1086,6 @@ REFERENCE_SQL: dict[str, str] = {
     "series_coverage_price_detail": SERIES_COVERAGE_PRICE_DETAIL,
     "sheet_layout_audit": SHEET_LAYOUT_AUDIT,
     "detail_series_catalog": DETAIL_SERIES_CATALOG,
+    "raw_layer_load": RAW_LAYER_LOAD,
+    "rebuild_model": REBUILD_MODEL,
 }
