@@ -2,12 +2,14 @@
 
 :class:`BankingModel` wires raw tables to staging, facts and the calendar.
 By default nothing runs until a result is written or collected. With
-``materialize=True`` every staging table and fact is checkpointed once into
-the shared checkpoint folder when first used: a query that reads a fact
+``materialize=True`` the tables that grow with the data (the bank staging
+tables and the bank facts) are checkpointed once into the shared checkpoint
+folder when first used: a query that reads a fact
 several times (audits comparing facts with each other, reports with several
 views) then scans it instead of rebuilding it from raw text each time, and
 a lost executor recomputes from the checkpoint rather than from the raw
-tables.
+tables. Rate and price tables and the macro facts hold one row per period
+and are cheaper to recompute than to store.
 """
 
 from __future__ import annotations
@@ -45,15 +47,15 @@ class BankingModel:
 
     @cached_property
     def stage_rates_monthly(self) -> Checked:
-        return self._ready(staging.stage_rates_monthly(self.raw.rate_monthly_raw()))
+        return staging.stage_rates_monthly(self.raw.rate_monthly_raw())
 
     @cached_property
     def stage_cpi_monthly(self) -> Checked:
-        return self._ready(staging.stage_cpi_monthly(self.raw.cpi_monthly_raw()))
+        return staging.stage_cpi_monthly(self.raw.cpi_monthly_raw())
 
     @cached_property
     def stage_cpi_quarterly(self) -> Checked:
-        return self._ready(staging.stage_cpi_quarterly(self.raw.cpi_quarterly_raw()))
+        return staging.stage_cpi_quarterly(self.raw.cpi_quarterly_raw())
 
     @cached_property
     def dim_date(self) -> DataFrame:
@@ -69,15 +71,15 @@ class BankingModel:
 
     @cached_property
     def fact_macro_monthly(self) -> Checked:
-        return self._ready(model.fact_macro_monthly(
+        return model.fact_macro_monthly(
             self.fact_bank_monthly.rows, self.stage_rates_monthly.rows, self.stage_cpi_monthly.rows
-        ))
+        )
 
     @cached_property
     def fact_macro_quarterly(self) -> Checked:
-        return self._ready(model.fact_macro_quarterly(
+        return model.fact_macro_quarterly(
             self.fact_bank_quarterly.rows, self.stage_rates_monthly.rows, self.stage_cpi_quarterly.rows
-        ))
+        )
 
     @cached_property
     def dim_bank(self) -> DataFrame:
