@@ -58,8 +58,8 @@ class Checked:
 
     ``classified`` holds every input row with a ``reason`` column that is
     empty for rows that pass. ``row_cols`` and ``quarantine_cols`` project
-    it to the two outputs, so the classified rows can be materialised once
-    (see :meth:`checkpointed`) and both outputs read from that.
+    it to the two outputs, so the classified rows can be stored once (see
+    :meth:`stored`) and both outputs read from that.
     """
 
     classified: DataFrame
@@ -78,9 +78,14 @@ class Checked:
         """The same classification with a different projection of the passing rows."""
         return Checked(self.classified, tuple(cols), self.quarantine_cols)
 
-    def checkpointed(self) -> "Checked":
-        """Materialise the classified rows in the checkpoint folder and cut their lineage."""
-        return Checked(self.classified.checkpoint(eager=True), self.row_cols, self.quarantine_cols)
+    def stored(self, path: str) -> "Checked":
+        """Write the classified rows once as Parquet at ``path`` and read both outputs from there.
+
+        This cuts the lineage like a checkpoint, and later scans still get
+        column pruning, pushed filters and file-size statistics.
+        """
+        self.classified.write.mode("errorifexists").parquet(path)
+        return Checked(self.classified.sparkSession.read.parquet(path), self.row_cols, self.quarantine_cols)
 
 
 def type_fields(

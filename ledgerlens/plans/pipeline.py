@@ -3,8 +3,8 @@
 :class:`BankingModel` wires raw tables to staging, facts and the calendar.
 By default nothing runs until a result is written or collected. With
 ``materialize=True`` the tables that grow with the data (the bank staging
-tables and the bank facts) are checkpointed once into the shared checkpoint
-folder when first used: a query that reads a fact
+tables and the bank facts) are written once as Parquet under the shared
+checkpoint folder when first used: a query that reads a fact
 several times (audits comparing facts with each other, reports with several
 views) then scans it instead of rebuilding it from raw text each time, and
 a lost executor recomputes from the checkpoint rather than from the raw
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 
 from ledgerlens.operators.typing import Checked
 from ledgerlens.plans import model, staging
-from ledgerlens.sources.store import work_root
+from ledgerlens.sources.store import run_location, work_root
 from ledgerlens.sources.tables import RawTables
 
 
@@ -35,7 +35,7 @@ class BankingModel:
             work_root(self.spark)
 
     def _ready(self, checked: Checked) -> Checked:
-        return checked.checkpointed() if self.materialize else checked
+        return checked.stored(run_location(self.spark, "model")) if self.materialize else checked
 
     @cached_property
     def stage_bank_monthly(self) -> Checked:
