@@ -24,12 +24,16 @@ PERIOD_INDEX = {"month": month_index, "quarter": quarter_index}
 MISSING, UNPARSEABLE, NEGATIVE, ZERO, POSITIVE = range(5)
 
 
-def cell_class(c: Column | str) -> Column:
-    """The class of a text cell: missing, unparseable, negative, zero or positive."""
-    value = strip_cell(c).try_cast("double")
+def cell_class(c: Column | str, stripped: bool = False) -> Column:
+    """The class of a text cell: missing, unparseable, negative, zero or positive.
+
+    With ``stripped`` the input is text already stripped of surrounding white space.
+    """
+    s = (F.col(c) if isinstance(c, str) else c) if stripped else strip_cell(c)
+    value = s.try_cast("double")
     return (
-        F.when(is_missing(c), F.lit(MISSING))
-        .when(~is_number_text(c, signs="+-"), F.lit(UNPARSEABLE))
+        F.when(s.isNull() | (s == F.lit("")), F.lit(MISSING))
+        .when(~F.coalesce(s.rlike(r"\A[+-]?[0-9]+(\.[0-9]+)?\z"), F.lit(False)), F.lit(UNPARSEABLE))
         .when(value < 0, F.lit(NEGATIVE))
         .when(value == 0, F.lit(ZERO))
         .otherwise(F.lit(POSITIVE))
@@ -42,11 +46,12 @@ def numeric_profile(df: DataFrame, columns: list[str], metric_col: str = "metric
 
     Missing cells are NULL or blank after stripping; other cells parse when
     they are plain decimal text with an optional sign. Each cell is
-    classified once in a projection; one aggregate then counts the classes
+    stripped once and classified once in projections; one aggregate then counts the classes
     of all columns, and its single row is unpivoted afterwards, so the rows
     are never multiplied by the number of columns.
     """
-    classes = df.select(*[cell_class(c).alias(f"_k{i}") for i, c in enumerate(columns)])
+    stripped = df.select(*[strip_cell(c).alias(f"_s{i}") for i, c in enumerate(columns)])
+    classes = stripped.select(*[cell_class(f"_s{i}", stripped=True).alias(f"_k{i}") for i in range(len(columns))])
     aggs = []
     for i, c in enumerate(columns):
         k = F.col(f"_k{i}")

@@ -73,7 +73,7 @@ class RawTables:
 
     spark: SparkSession
     folder: str
-    spread: bool = False
+    spread: bool = True
 
     def table(self, name: str) -> DataFrame:
         df = read_table(self.spark, self.folder, name)
