@@ -100,12 +100,13 @@ def _keys(prints: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([lists(list(one)), lists([np.unique(x) for x in many])], ["one", "many"])
 
 
-def close_pairs(prints: DataFrame, crowded: int = 64) -> DataFrame:
+def close_pairs(prints: DataFrame, crowded: int = 256) -> DataFrame:
     """Edges ``a``, ``b`` that connect all fingerprints two or fewer bits apart; ``prints`` has distinct ones.
 
     Under a key with over ``crowded`` fingerprints, members aren't compared
-    with each other. Each gets edges to itself with one bit changed instead:
-    two values meet there exactly if they differ in at most two bits.
+    with each other. Each goes to itself and to its 64 neighbours with one bit
+    changed instead. Two values meet at one of those exactly if they differ in
+    at most two bits, and never more than 65 meet, who get edges to the first.
     """
     keyed = settle(prints.select("fingerprint", _keys("fingerprint").alias("k")))
     one = keyed.select(F.explode("k.one").alias("key"), F.col("fingerprint").alias("a"))
@@ -114,8 +115,10 @@ def close_pairs(prints: DataFrame, crowded: int = 64) -> DataFrame:
     near = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= 2)
     pairs = one.join(full, "key", "left_anti").join(many, "key").where(near).select("a", "b")
     members = one.join(full, "key", "left_semi").select("a").union(many.join(full, "key", "left_semi").select("b")).distinct()
-    changed = F.explode(F.array(*[F.col("a").bitwiseXOR(F.lit(1 << k if k < 63 else -(1 << 63))) for k in range(64)]))
-    return pairs.union(members.select("a", changed.alias("b")))
+    flips = [0, *(1 << k for k in range(63)), -(1 << 63)]
+    places = members.select("a", F.explode(F.array(*[F.col("a").bitwiseXOR(F.lit(x).cast("long")) for x in flips])).alias("place"))
+    met = places.groupBy("place").agg(F.collect_set("a").alias("met")).where(F.size("met") > 1)
+    return pairs.union(met.select(F.explode("met").alias("a"), F.array_min("met").alias("b")))
 
 
 def components(edges: DataFrame) -> DataFrame:
