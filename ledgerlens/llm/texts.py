@@ -13,10 +13,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerlens.sources.store import work_root
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 #: Upper-case ASCII letters to lower case; all other bytes stay.
 LOWER = np.arange(256, dtype=np.uint8)
@@ -72,7 +73,7 @@ class SpanHashes:
     """
 
     def __init__(self, data: np.ndarray):
-        up, self._down = _powers(1 << max(22, len(data).bit_length()))
+        up, self._down = _powers(1 << max(20, len(data).bit_length()))
         self._sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[: len(data)], out=self._sums[1:])
 
@@ -87,3 +88,10 @@ def settle(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the session's shared checkpoint folder, and go on from there."""
     work_root(df.sparkSession)
     return df.checkpoint()
+
+
+def picked_texts(df: DataFrame, column: str, most: int) -> DataFrame:
+    """Up to ``most`` different values of a text column, whole: those with the lowest hashes. Only hashes are sorted."""
+    hashed = df.where(F.col(column).isNotNull()).select(F.xxhash64(column).alias("_hash"), column)
+    highest = hashed.select("_hash").distinct().orderBy("_hash").limit(most).agg(F.max("_hash")).head()[0]
+    return hashed.where(F.col("_hash") <= F.lit(highest)).dropDuplicates(["_hash"]).select(column)
