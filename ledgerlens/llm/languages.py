@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from ledgerlens.llm.texts import slices
+from ledgerlens.llm.texts import picked_texts, slices
 
 UNKNOWN = "und"
 ORDER = 4
@@ -196,8 +196,8 @@ def train_language_model(docs: DataFrame, calibration: int = 4000, usual: float
     N-grams are counted over all of them. The model goes to every executor,
     so it holds at most ``most`` entries, the most frequent ones. A language's
     limit for rejection is the entropy that a share ``usual`` of its texts
-    stay under, times ``slack``; it comes from ``calibration`` texts picked by
-    the hash of their content.
+    stay under, times ``slack``; it comes from ``calibration`` different
+    texts picked by the hash of their content.
     """
     rows = count_ngrams(docs).orderBy(F.desc("n"), "lang", "code").limit(most).toArrow()
     langs = np.array(rows["lang"].to_pylist(), object)
@@ -208,8 +208,8 @@ def train_language_model(docs: DataFrame, calibration: int = 4000, usual: float
         own = own[np.argsort(codes[own])]
         counts[lang] = codes[own], n[own]
     model = LanguageModel(counts)
-    known = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("text")
-    picked = known.select(F.xxhash64("text").alias("h"), "text").orderBy("h").limit(calibration).select(identify(model)("text").alias("r"))
+    known = docs.where("lang IS NOT NULL").select(F.col("text").cast("string"))
+    picked = picked_texts(known, "text", calibration).select(identify(model)("text").alias("r"))
     usual_entropy = picked.where("r.entropy IS NOT NULL").groupBy("r.language").agg(F.percentile("r.entropy", usual)).collect()
     for lang, entropy in usual_entropy:
         model.limits[model.languages.index(lang)] = entropy * slack

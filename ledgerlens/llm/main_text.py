@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlens.llm.texts import picked_texts
+
 TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>?|[^<]+|<", re.S)
 NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 #: Elements whose content is never text of the page.
@@ -139,7 +141,7 @@ class RegionWeights:
 
 
 def learn_weights(pages: DataFrame, most: int = 2000) -> RegionWeights:
-    """Weights from up to ``most`` pages that mark their article with an element of their own.
+    """Weights from up to ``most`` different pages that mark their article with an element of their own.
 
     The pages are picked by the hash of their content. Without such pages the
     weights are set by the kinds of boxes alone.
@@ -156,9 +158,8 @@ def learn_weights(pages: DataFrame, most: int = 2000) -> RegionWeights:
         yield pa.RecordBatch.from_pylist(rows, pa.schema([("inside", pa.bool_()), ("what", pa.string()), ("n", pa.int64())]))
 
     labelled = pages.select(F.col("html").cast("string").alias("html")).where(F.lower("html").rlike(f"<({'|'.join(ARTICLE)})[ >]"))
-    picked = labelled.withColumn("h", F.xxhash64("html")).orderBy("h").limit(most).select("html")
     counts = {True: Counter(), False: Counter()}
-    for inside, what, n in picked.mapInArrow(count, "inside boolean, what string, n long").collect():
+    for inside, what, n in picked_texts(labelled, "html", most).mapInArrow(count, "inside boolean, what string, n long").collect():
         counts[inside][what] += n
     return RegionWeights(counts[True], counts[False])
 

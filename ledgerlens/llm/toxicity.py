@@ -193,9 +193,11 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, most: int = 6000) -
     They are picked by the hash of ``doc_id``, their texts taken whole. Labels
     that are NULL don't count; a repeated ``doc_id`` may be used twice.
     """
-    labelled = docs.select("doc_id", "text", "lang").join(labels.where("toxic IN (0, 1)").select("doc_id", "toxic"), "doc_id")
-    picked = [labelled.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "text").limit(most // 2) for k in (0, 1)]
-    rows = picked[0].union(picked[1]).orderBy(F.xxhash64("doc_id"), "text").toArrow()
+    known = labels.where("toxic IN (0, 1)").select("doc_id", "toxic").join(docs.select("doc_id").distinct(), "doc_id")
+    picked = [known.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id")).limit(most // 2) for k in (0, 1)]
+    # The picked ids are few, whatever the corpus; only their texts are gathered.
+    labelled = docs.select("doc_id", "text", "lang").join(F.broadcast(picked[0].union(picked[1])), "doc_id")
+    rows = labelled.orderBy(F.xxhash64("doc_id"), "text").toArrow()
     texts = rows["text"].cast(pa.large_string()).combine_chunks()
     return ToxicityModel(texts, rows["toxic"].to_numpy().astype(int), rows["lang"].to_pylist())
 
