@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from ledgerlens.llm.texts import LOWER, Slice, SpanHashes, slices, word_spans
+from ledgerlens.llm.texts import LOWER, Slice, SpanHashes, limit_batches, slices, word_spans
 
 #: Digits, letters and every byte of a character outside ASCII; upper case is lowered first.
 WORD = np.zeros(256, bool)
@@ -171,6 +171,7 @@ def benchmark_hits(benchmark: DataFrame, size: int = 10, most_chars: int = 64 <<
     The benchmark's windows go to every executor, hence the limit for one
     function; a longer benchmark gives more functions, whose hits are merged.
     """
+    limit_batches(benchmark.sparkSession)
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("text IS NOT NULL")
     groups = max(1, -(-(items.agg(F.sum(F.length("text"))).head()[0] or 0) // most_chars))
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from ledgerlens.llm.texts import picked_texts, slices
+from ledgerlens.llm.texts import limit_batches, picked_texts, slices
 
 UNKNOWN = "und"
 ORDER = 4
@@ -199,6 +199,7 @@ def train_language_model(docs: DataFrame, calibration: int = 4000, usual: float
     stay under, times ``slack``; it comes from ``calibration`` different
     texts picked by the hash of their content.
     """
+    limit_batches(docs.sparkSession)
     rows = count_ngrams(docs).orderBy(F.desc("n"), "lang", "code").limit(most).toArrow()
     langs = np.array(rows["lang"].to_pylist(), object)
     codes, n = rows["code"].to_numpy().view(np.uint64), rows["n"].to_numpy()

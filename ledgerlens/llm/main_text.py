@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.llm.texts import picked_texts
+from ledgerlens.llm.texts import limit_batches, picked_texts
 
 TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>?|[^<]+|<", re.S)
 NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -157,6 +157,7 @@ def learn_weights(pages: DataFrame, most: int = 2000) -> RegionWeights:
         rows = [dict(inside=i, what=w, n=n) for (i, w), n in counts.items()]
         yield pa.RecordBatch.from_pylist(rows, pa.schema([("inside", pa.bool_()), ("what", pa.string()), ("n", pa.int64())]))
 
+    limit_batches(pages.sparkSession)
     labelled = pages.select(F.col("html").cast("string").alias("html")).where(F.lower("html").rlike(f"<({'|'.join(ARTICLE)})[ >]"))
     counts = {True: Counter(), False: Counter()}
     for inside, what, n in picked_texts(labelled, "html", most).mapInArrow(count, "inside boolean, what string, n long").collect():

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.llm.texts import LOWER, settle
+from ledgerlens.llm.texts import LOWER, limit_batches, settle
 
 SEED = 42
 SEGMENTS = ((0, 22), (22, 21), (43, 21))
@@ -54,6 +54,7 @@ def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
     def of(texts: pa.Array) -> pa.Array:
         return pa.array(np.array([simhash(t.as_py(), shingle) for t in texts], np.uint64).view(np.int64))
 
+    limit_batches(docs.sparkSession)
     return docs.select("doc_id", of(F.col("text").cast("string")).alias("fingerprint"))
 
 

@@ -26,8 +26,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.texts import settle
-from ledgerlens.llm.tokens import token_ids
+from ledgerlens.llm.texts import limit_batches, settle
+from ledgerlens.llm.tokens import TokenTable, token_ids
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -176,10 +176,10 @@ def document_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int)
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        end = np.array([end_id], "<u4").tobytes()
+        end, table = np.array([end_id], "<u4").tobytes(), TokenTable(tokenizer)
         for batch in batches:
             doc_ids = batch.column(0)
-            for first, ids, limits in token_ids(batch.column(1), tokenizer):
+            for first, ids, limits in token_ids(batch.column(1), table):
                 raw, rows = ids.astype("<u4").tobytes(), []
                 for i, (a, b) in enumerate(zip(limits[:-1].tolist(), limits[1:].tolist())):
                     own = raw[4 * a : 4 * b] + end
@@ -191,6 +191,7 @@ def document_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int)
                 columns = [doc_ids.take(pa.array(row)), pa.array(others[0].astype(np.int32)), *map(pa.array, others[1:])]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids_crc32"])
 
+    limit_batches(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, PIECES)
 
 

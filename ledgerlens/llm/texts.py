@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.sources.store import work_root
@@ -95,3 +95,8 @@ def picked_texts(df: DataFrame, column: str, most: int) -> DataFrame:
     hashed = df.where(F.col(column).isNotNull()).select(F.xxhash64(column).alias("_hash"), column)
     highest = hashed.select("_hash").distinct().orderBy("_hash").limit(most).agg(F.max("_hash")).head()[0]
     return hashed.where(F.col("_hash") <= F.lit(highest)).dropDuplicates(["_hash"]).select(column)
+
+
+def limit_batches(spark: SparkSession, most: int = 8 << 20) -> None:
+    """Have this session hand rows to Python ``most`` bytes at a time, as ten thousand texts may be very long."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(most))

@@ -28,7 +28,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.tokens import token_ids
+from ledgerlens.llm.texts import limit_batches
+from ledgerlens.llm.tokens import TokenTable, token_ids
 
 MAGIC = b"PFOR1\0\0\0"
 BLOCK = 1024
@@ -111,7 +112,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
-        part, files, held = TaskContext.get().partitionId(), 0, []
+        part, files, held, table = TaskContext.get().partitionId(), 0, [], TokenTable(tokenizer)
 
         def flush() -> pa.RecordBatch:
             nonlocal files
@@ -126,7 +127,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
 
         for batch in batches:
             doc_ids = batch.column(0).fill_null(NO_ID).to_numpy(zero_copy_only=False)
-            for first, ids, limits in token_ids(batch.column(1), tokenizer):
+            for first, ids, limits in token_ids(batch.column(1), table):
                 ids = np.insert(ids, limits[1:], end_id)
                 held.append((doc_ids[first : first + len(limits) - 1], np.diff(limits) + 1, ids))
                 if sum(len(x[2]) for x in held) >= FILE_IDS:
@@ -134,6 +135,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
         if held:
             yield flush()
 
+    limit_batches(docs.sparkSession)
     store, root = fs.FileSystem.from_uri(folder)
     store.create_dir(root, recursive=True)
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))

@@ -1,4 +1,4 @@
-"""Token ids of text columns, with each distinct word tokenised once per worker.
+"""Token ids of text columns, with each distinct word tokenised once per task.
 
 A byte-pair tokenizer never forms a token across a change from a visible
 character to white space. Texts are therefore cut there, and the ids of each
@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +23,7 @@ _WIDE_SPACE = np.array(
     [int.from_bytes(chr(c).encode(), "big") for c in (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)]
 )
 _SLOT_BITS = 20
-_MOST_PIECES = 1_500_000
+_MOST_PIECES = 700_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -44,7 +43,7 @@ class TokenTable:
     def _clear(self) -> None:
         self._keys = np.zeros((2, 1 << _SLOT_BITS), np.uint64)
         self._piece = np.full((2, 1 << _SLOT_BITS), -1, np.int32)
-        self._first, self._count = np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int64)
+        self._first, self._count = np.zeros(1 << 16, np.int32), np.zeros(1 << 16, np.int32)
         self._ids = np.zeros(1 << 18, np.uint32)
         self._pieces = self._used = 0
 
@@ -95,7 +94,7 @@ class TokenTable:
             rows = missing[at]
             piece[missing] = self._add(new, [raw[s:e].decode() for s, e in zip(starts[rows].tolist(), ends[rows].tolist())])[back]
         count = self._count[piece]
-        limits = np.concatenate([[0], np.cumsum(count)])
+        limits = np.concatenate([[0], np.cumsum(count, dtype=np.int64)])
         ids = self._ids[np.arange(limits[-1]) + np.repeat(self._first[piece] - limits[:-1], count)]
         return ids, limits[np.searchsorted(starts, part.limits)]
 
@@ -115,13 +114,7 @@ def _piece_starts(part: Slice) -> np.ndarray:
     return np.flatnonzero(cut[:-1])
 
 
-@lru_cache(maxsize=2)
-def token_table(path: str) -> TokenTable:
-    """The worker's table for a vocabulary file; it outlives a task when Spark reuses the worker."""
-    return TokenTable(path)
-
-
-def token_ids(texts: pa.Array, path: str) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def token_ids(texts: pa.Array, table: TokenTable) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For runs of texts: the first one's row, their ids end to end, and each text's limits in them."""
     for part in slices(texts):
-        yield part.first, *token_table(path).encode(part)
+        yield part.first, *table.encode(part)

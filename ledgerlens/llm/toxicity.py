@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.llm.decontamination import words_of
-from ledgerlens.llm.texts import LOWER, Slice, SpanHashes, slices
+from ledgerlens.llm.texts import LOWER, Slice, SpanHashes, limit_batches, slices
 
 BUCKET_BITS = 22
 BEGINNING = 5
@@ -193,6 +193,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, most: int = 6000) -
     They are picked by the hash of ``doc_id``, their texts taken whole. Labels
     that are NULL don't count; a repeated ``doc_id`` may be used twice.
     """
+    limit_batches(docs.sparkSession)
     known = labels.where("toxic IN (0, 1)").select("doc_id", "toxic").join(docs.select("doc_id").distinct(), "doc_id")
     picked = [known.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id")).limit(most // 2) for k in (0, 1)]
     # The picked ids are few, whatever the corpus; only their texts are gathered.
