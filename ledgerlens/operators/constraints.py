@@ -47,4 +47,18 @@ def enforce_constraints(
     reasons += [F.when(cond == F.lit(False), F.lit(name)) for name, cond in checks.items()]
     reasons.append(F.when(F.col("_duplicate_key"), F.lit("duplicate_key")))
     classified = joined.select(*df.columns, F.concat_ws(";", *reasons).alias("reason"))
-    return Checked(classified, tuple(df.columns), (*df.columns, "reason"))
+    return Checked(classified, tuple(df.columns), (*df.columns, "reason"), accepted_rows(df, key, required, checks))
+
+
+def accepted_rows(df: DataFrame, key: list[str], required: list[str], checks: dict[str, Column] | None = None) -> DataFrame:
+    """The rows that :func:`enforce_constraints` accepts when all of ``key`` is required, in one aggregate.
+
+    A key of one row has that row's values as its minima, so no join back to
+    the rows is needed. A hot key is reduced before the shuffle.
+    """
+    others = [c for c in df.columns if c not in key]
+    single = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_rows"), *[F.min(c).alias(c) for c in others]).where("_rows = 1")
+    passed = single.dropna(subset=list(dict.fromkeys([*key, *required])))
+    for condition in (checks or {}).values():
+        passed = passed.where(F.coalesce(condition, F.lit(True)))
+    return passed.select(*df.columns)

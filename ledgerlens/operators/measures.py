@@ -54,13 +54,6 @@ def latest_per_group(totals: DataFrame, values: list[str], by: list[str], date_c
     return totals.groupBy(*by).agg(packed).select(*by, *[F.col(f"_e.{c}").alias(c) for c in [date_col, *values]])
 
 
-def endpoint_sums(
-    fact: DataFrame, sums: dict[str, Column | str], by: list[str], date_col: str = "report_date"
-) -> DataFrame:
-    """Sums at each group's own latest date (the endpoint), with that date."""
-    return latest_per_group(period_totals(fact, sums, by, date_col), list(sums), by, date_col)
-
-
 def with_prior(
     totals: DataFrame,
     values: list[str],
@@ -107,23 +100,3 @@ def scaled(c: Column | str, divisor: float) -> Column:
     """Value as floating point divided by ``divisor`` (1000 for millions to billions)."""
     col = F.col(c) if isinstance(c, str) else c
     return col.cast("double") / F.lit(float(divisor))
-
-
-def endpoint_value(
-    fact: DataFrame, value_cols: list[str], by: list[str], date_col: str = "report_date"
-) -> DataFrame:
-    """Each value at the group's latest date, when that date holds one distinct non-NULL value.
-
-    Several rows at the endpoint that disagree, or a NULL among them, give
-    NULL; an earlier value is never used instead.
-    """
-    per_date = fact.groupBy(*by, date_col).agg(
-        *[
-            F.when(
-                (F.count(v) == F.count(F.lit(1))) & (F.min(v) == F.max(v)),
-                F.min(v),
-            ).alias(v)
-            for v in value_cols
-        ]
-    )
-    return latest_per_group(per_date, value_cols, by, date_col)

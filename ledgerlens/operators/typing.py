@@ -58,17 +58,19 @@ class Checked:
 
     ``classified`` holds every input row with a ``reason`` column that is
     empty for rows that pass. ``row_cols`` and ``quarantine_cols`` project
-    it to the two outputs, so the classified rows can be stored once (see
-    :meth:`stored`) and both outputs read from that.
+    it to the two outputs. ``accepted`` may give the passing rows by a shorter
+    way, for readers who don't need the others.
     """
 
     classified: DataFrame
     row_cols: tuple
     quarantine_cols: tuple
+    accepted: DataFrame | None = None
 
     @property
     def rows(self) -> DataFrame:
-        return self.classified.where(F.col("reason") == "").select(*self.row_cols)
+        passed = self.classified.where(F.col("reason") == "") if self.accepted is None else self.accepted
+        return passed.select(*self.row_cols)
 
     @property
     def quarantine(self) -> DataFrame:
@@ -76,16 +78,7 @@ class Checked:
 
     def with_rows(self, *cols) -> "Checked":
         """The same classification with a different projection of the passing rows."""
-        return Checked(self.classified, tuple(cols), self.quarantine_cols)
-
-    def stored(self, path: str) -> "Checked":
-        """Write the classified rows once as Parquet at ``path`` and read both outputs from there.
-
-        This cuts the lineage like a checkpoint, and later scans still get
-        column pruning, pushed filters and file-size statistics.
-        """
-        self.classified.write.mode("errorifexists").parquet(path)
-        return Checked(self.classified.sparkSession.read.parquet(path), self.row_cols, self.quarantine_cols)
+        return Checked(self.classified, tuple(cols), self.quarantine_cols, self.accepted)
 
 
 def type_fields(

@@ -79,6 +79,3 @@ LIQUIDITY_START = _dt.date(2018, 1, 1)
 # Calendar span of the date dimension.
 CALENDAR_FIRST = _dt.date(2013, 1, 1)
 CALENDAR_LAST = _dt.date(2026, 12, 31)
-
-AMOUNT_TYPE = "decimal(20,4)"
-RATIO_TYPE = "decimal(18,6)"

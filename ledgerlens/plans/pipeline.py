@@ -1,49 +1,43 @@
 """The banking model as one chain of plans from raw tables to facts.
 
 :class:`BankingModel` wires raw tables to staging, facts and the calendar.
-By default nothing runs until a result is written or collected. With
-``materialize=True`` the tables that grow with the data (the bank staging
-tables and the bank facts) are written once as Parquet under the shared
-checkpoint folder when first used: a query that reads a fact
-several times (audits comparing facts with each other, reports with several
-views) then scans it instead of rebuilding it from raw text each time, and
-a lost executor recomputes from the checkpoint rather than from the raw
-tables. Rate and price tables and the macro facts hold one row per period
-and are cheaper to recompute than to store.
+Nothing runs until a result is written or collected, and no files are left
+behind. The rows of a bank fact come from one aggregate over the raw table. Facts
+are cached in the executors, spilling to their disks, as audits and reports
+read them many times; ``spark.catalog.clearCache()`` frees them. To share the
+model between sessions, store it with ``plans.rebuild``.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from ledgerlens.operators.typing import Checked
 from ledgerlens.plans import model, staging
-from ledgerlens.sources.store import run_location, work_root
 from ledgerlens.sources.tables import RawTables
 
 
 class BankingModel:
     """Staging tables, facts and calendar derived from one set of raw tables."""
 
-    def __init__(self, raw: RawTables, materialize: bool = False):
+    def __init__(self, raw: RawTables):
         self.raw = raw
         self.spark = raw.spark
-        self.materialize = materialize
-        if materialize:
-            work_root(self.spark)
 
-    def _ready(self, checked: Checked) -> Checked:
-        return checked.stored(run_location(self.spark, "model")) if self.materialize else checked
+    @staticmethod
+    def _cached(fact: Checked) -> Checked:
+        return replace(fact, accepted=fact.rows.persist())
 
     @cached_property
     def stage_bank_monthly(self) -> Checked:
-        return self._ready(staging.stage_bank_monthly(self.raw.madis_raw(), self.raw.bank_register()))
+        return staging.stage_bank_monthly(self.raw.madis_raw(), self.raw.bank_register())
 
     @cached_property
     def stage_bank_quarterly(self) -> Checked:
-        return self._ready(staging.stage_bank_quarterly(self.raw.adi_quarterly_raw(), self.raw.bank_register()))
+        return staging.stage_bank_quarterly(self.raw.adi_quarterly_raw(), self.raw.bank_register())
 
     @cached_property
     def stage_rates_monthly(self) -> Checked:
@@ -63,23 +57,23 @@ class BankingModel:
 
     @cached_property
     def fact_bank_monthly(self) -> Checked:
-        return self._ready(model.fact_bank_monthly(self.stage_bank_monthly.rows))
+        return self._cached(model.fact_bank_monthly(self.stage_bank_monthly.rows))
 
     @cached_property
     def fact_bank_quarterly(self) -> Checked:
-        return self._ready(model.fact_bank_quarterly(self.stage_bank_quarterly.rows))
+        return self._cached(model.fact_bank_quarterly(self.stage_bank_quarterly.rows))
 
     @cached_property
     def fact_macro_monthly(self) -> Checked:
-        return model.fact_macro_monthly(
+        return self._cached(model.fact_macro_monthly(
             self.fact_bank_monthly.rows, self.stage_rates_monthly.rows, self.stage_cpi_monthly.rows
-        )
+        ))
 
     @cached_property
     def fact_macro_quarterly(self) -> Checked:
-        return model.fact_macro_quarterly(
+        return self._cached(model.fact_macro_quarterly(
             self.fact_bank_quarterly.rows, self.stage_rates_monthly.rows, self.stage_cpi_quarterly.rows
-        )
+        ))
 
     @cached_property
     def dim_bank(self) -> DataFrame:

@@ -9,6 +9,7 @@ which also cuts the lineage between steps.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, field
 from typing import Callable
 
@@ -21,6 +22,8 @@ from ledgerlens.sources.tables import RAW_TABLE_NAMES, RawTables
 RAW_LOAD_SCHEMA = "table_name string, row_count bigint, status string"
 STEP_SCHEMA = "step_name string, step_order int, status string, row_count bigint"
 
+LOG = logging.getLogger(__name__)
+
 
 class RawLayerExistsError(TargetExistsError):
     """Raised after a raw load that found targets already stored; ``report`` holds the statuses."""
@@ -120,6 +123,7 @@ def rebuild_model(spark: SparkSession, source_dir: str, target: str) -> DataFram
         results.append(("raw_layer_load", 1, "existing" if existed else "stored", sum(r.row_count for r in report)))
         done.add("raw_layer_load")
     except Exception:
+        LOG.exception("raw_layer_load failed")
         results.append(("raw_layer_load", 1, "failed", None))
 
     for order, step in enumerate(steps, start=2):
@@ -135,5 +139,6 @@ def rebuild_model(spark: SparkSession, source_dir: str, target: str) -> DataFram
             results.append((step.name, order, "stored", store_table(spark, rows, step.path, quarantine)))
             done.add(step.name)
         except Exception:
+            LOG.exception("%s failed", step.name)
             results.append((step.name, order, "failed", None))
     return spark.createDataFrame(results, STEP_SCHEMA)

@@ -148,13 +148,13 @@ def capital_liquidity_report(
 
 
 def format_display(measure: Column, value: Column, amounts: list[str], percents: list[str]) -> Column:
-    """Two-decimal display text: grouped numbers for amounts, per cent for ratios and growth.
+    """Two-decimal display text: grouped numbers for amounts, ungrouped per cent for ratios and growth.
 
     Values are rounded half away from zero before formatting, so 0.125 %
     shows as ``0.13%``; NULL gives NULL.
     """
     amount_text = F.format_number(F.round(value, 2), 2)
-    percent_text = F.concat(F.format_number(F.round(value * 100, 2), 2), F.lit("%"))
+    percent_text = F.concat(F.call_function("format_number", F.round(value * 100, 2), F.lit("0.00")), F.lit("%"))
     return (
         F.when(value.isNull(), F.lit(None).cast("string"))
         .when(measure.isin(amounts), amount_text)
@@ -196,7 +196,7 @@ def selection_cards(fact: DataFrame, selections: DataFrame) -> DataFrame:
     """The monthly card measures under many selections at once.
 
     ``selections`` has ``check_id``, ``banks`` (array of bank codes, NULL for
-    all banks) and ``month`` (a month end, NULL for all months). The fact is
+    all banks; a NULL among the codes selects nothing) and ``month`` (a month end, NULL for all months). The fact is
     reduced to one row per bank and date, plus one all-bank row per date
     tagged with a NULL selector; each selection is exploded to its selectors
     and joined to those rows on the selector (a NULL-safe equi-join), so no
@@ -219,7 +219,7 @@ def selection_cards(fact: DataFrame, selections: DataFrame) -> DataFrame:
         "check_id", "month", F.lit(None).cast("string").alias("_sel")
     ).unionByName(
         selections.where(F.col("banks").isNotNull()).select(
-            "check_id", "month", F.explode(F.array_distinct("banks")).alias("_sel")
+            "check_id", "month", F.explode(F.array_compact(F.array_distinct("banks"))).alias("_sel")
         )
     )
     joined = chosen.join(tagged, chosen["_sel"].eqNullSafe(tagged["_sel"]), "inner")

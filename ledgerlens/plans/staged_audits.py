@@ -108,10 +108,10 @@ def expectation_report_rates(staged: DataFrame, raw: DataFrame) -> DataFrame:
         *[F.count_if(F.col(c) == 0).alias(f"_zero_{c}") for c in C.RATE_SERIES],
     )
     actual = per_date.agg(
-        F.sum("_n").alias("row_count"),
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("row_count"),
         F.count("report_date").alias("distinct_dates"),
-        *[F.sum(f"_null_{c}").alias(f"null_{c}") for c in C.RATE_SERIES],
-        *[F.sum(f"_zero_{c}").alias(f"zero_{c}") for c in C.RATE_SERIES],
+        *[F.coalesce(F.sum(f"_null_{c}"), F.lit(0)).alias(f"null_{c}") for c in C.RATE_SERIES],
+        *[F.coalesce(F.sum(f"_zero_{c}"), F.lit(0)).alias(f"zero_{c}") for c in C.RATE_SERIES],
     )
     expected = raw.agg(
         F.count(F.lit(1)).alias("row_count"),

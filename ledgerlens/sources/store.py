@@ -19,6 +19,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 QUARANTINE = "_quarantine"
@@ -71,6 +72,19 @@ def quarantine_path(path: str) -> str:
     return f"{path.rstrip('/')}/{QUARANTINE}"
 
 
+def _move_into_place(spark: SparkSession, source, target) -> None:
+    """Rename a folder, and fail if another writer has stored the target meanwhile."""
+    sc = spark.sparkContext
+    hadoop = sc._jvm.org.apache.hadoop.fs
+    no_overwrite = sc._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+    try:
+        hadoop.FileContext.getFileContext(target.toUri(), sc._jsc.hadoopConfiguration()).rename(source, target, no_overwrite)
+    except Py4JJavaError as error:
+        if "FileAlreadyExists" in error.java_exception.getClass().getName():
+            raise TargetExistsError(target.toString()) from error
+        raise
+
+
 def store_table(
     spark: SparkSession,
     df: DataFrame,
@@ -91,8 +105,7 @@ def store_table(
     fs, jstaging = _hadoop_path(spark, staging)
     _, jtarget = _hadoop_path(spark, path)
     fs.mkdirs(jtarget.getParent())
-    if not fs.rename(jstaging, jtarget):
-        raise TargetExistsError(path)
+    _move_into_place(spark, jstaging, jtarget)
     return spark.read.parquet(path).count()
 
 

@@ -53,7 +53,7 @@ def _shared_strings(archive: zipfile.ZipFile) -> list[str]:
     with archive.open("xl/sharedStrings.xml") as f:
         for _, el in ET.iterparse(f):
             if _local(el.tag) == "si":
-                out.append("".join(t.text or "" for t in el.iter() if _local(t.tag) == "t"))
+                out.append(_visible_text(el))
                 el.clear()
     return out
 
@@ -72,10 +72,17 @@ def _sheet_parts(archive: zipfile.ZipFile) -> list[tuple[str, str]]:
     return parts
 
 
+def _visible_text(el: ET.Element) -> str:
+    """The text of a string item without its phonetic hints."""
+    if _local(el.tag) == "t":
+        return el.text or ""
+    return "".join(_visible_text(child) for child in el if _local(child.tag) != "rPh")
+
+
 def _cell_text(cell: ET.Element, shared: list[str]) -> str | None:
     kind = cell.get("t")
     if kind == "inlineStr":
-        return "".join(t.text or "" for t in cell.iter() if _local(t.tag) == "t")
+        return _visible_text(cell)
     value = None
     for child in cell:
         if _local(child.tag) == "v":
@@ -88,20 +95,24 @@ def _cell_text(cell: ET.Element, shared: list[str]) -> str | None:
 
 
 def parse_sheet(data: io.BufferedIOBase, shared: list[str]) -> list[tuple[int, dict[int, str]]]:
-    """(row number, {column number: text}) for every row element of one sheet part."""
-    rows = []
+    """(row number, {column number: text}) for every row element of one sheet part.
+
+    Rows and cells may lack a reference; they then follow the one before.
+    """
+    rows, r = [], 0
     for _, el in ET.iterparse(data):
         if _local(el.tag) != "row":
             continue
-        r = int(el.get("r"))
-        cells = {}
+        r = int(el.get("r") or r + 1)
+        cells, column = {}, 0
         for c in el:
             if _local(c.tag) != "c":
                 continue
             m = _CELL_REF.match(c.get("r", ""))
+            column = column_number(m.group(1)) if m else column + 1
             text = _cell_text(c, shared)
-            if m and text is not None:
-                cells[column_number(m.group(1))] = text
+            if text is not None:
+                cells[column] = text
         rows.append((r, cells))
         el.clear()
     return rows
