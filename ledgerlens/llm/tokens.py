@@ -7,8 +7,10 @@ piece are kept in a table of fixed size. The ids equal those of the whole text.
 
 from __future__ import annotations
 
+import gc
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -59,9 +61,14 @@ class TokenTable:
         return found
 
     def _add(self, h: np.ndarray, pieces: list[str]) -> np.ndarray:
-        ids = [x.ids for x in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        # Many small objects and no cycles: the collector would only search them again and again.
+        gc.disable()
+        try:
+            ids = [x.ids for x in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        finally:
+            gc.enable()
         count = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter((i for x in ids for i in x), np.uint32, int(count.sum()))
+        flat = np.fromiter(chain.from_iterable(ids), np.uint32, int(count.sum()))
         new = np.arange(self._pieces, self._pieces + len(h))
         for name, need in (("_first", self._pieces + len(h)), ("_count", self._pieces + len(h)), ("_ids", self._used + len(flat))):
             if need > len(old := getattr(self, name)):
