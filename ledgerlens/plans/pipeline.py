@@ -2,8 +2,8 @@
 
 :class:`BankingModel` wires raw tables to staging, facts and the calendar.
 Nothing runs until a result is written or collected, and no files are left
-behind. The rows of a bank fact come from one aggregate over the raw table. Facts
-are cached in the executors, spilling to their disks, as audits and reports
+behind. The rows of a bank fact come from one aggregate over the raw table. Bank
+staging tables and facts are cached in the executors, spilling to their disks, as audits and reports
 read them many times; ``spark.catalog.clearCache()`` frees them. To share the
 model between sessions, store it with ``plans.rebuild``.
 """
@@ -27,17 +27,22 @@ class BankingModel:
         self.raw = raw
         self.spark = raw.spark
 
+    @staticmethod
+    def _typed_once(staged: Checked) -> Checked:
+        """Cached, so that later plans read typed columns and don't repeat the parsing expressions."""
+        return replace(staged, classified=staged.classified.persist())
+
     @staticmethod
     def _cached(fact: Checked) -> Checked:
         return replace(fact, accepted=fact.rows.persist())
 
     @cached_property
     def stage_bank_monthly(self) -> Checked:
-        return staging.stage_bank_monthly(self.raw.madis_raw(), self.raw.bank_register())
+        return self._typed_once(staging.stage_bank_monthly(self.raw.madis_raw(), self.raw.bank_register()))
 
     @cached_property
     def stage_bank_quarterly(self) -> Checked:
-        return staging.stage_bank_quarterly(self.raw.adi_quarterly_raw(), self.raw.bank_register())
+        return self._typed_once(staging.stage_bank_quarterly(self.raw.adi_quarterly_raw(), self.raw.bank_register()))
 
     @cached_property
     def stage_rates_monthly(self) -> Checked:
