@@ -88,7 +88,7 @@ def count_ngrams(docs: DataFrame) -> DataFrame:
                 for _, codes, _ in ngrams(batch.column(1).filter(pa.compute.equal(batch.column(0), lang))):
                     if len(codes):
                         held.setdefault(lang, []).append(np.unique(codes, return_counts=True))
-                if len(held.get(lang, ())) >= 16:
+                if len(held.get(lang, ())) >= 64:
                     held[lang] = [total(held[lang])]
                     if len(held[lang][0][0]) > 1 << 20:
                         yield flush(lang)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.sources.store import work_root
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 #: Upper-case ASCII letters to lower case; all other bytes stay.
 LOWER = np.arange(256, dtype=np.uint8)
@@ -73,7 +73,7 @@ class SpanHashes:
     """
 
     def __init__(self, data: np.ndarray):
-        up, self._down = _powers(1 << max(20, len(data).bit_length()))
+        up, self._down = _powers(1 << max(18, len(data).bit_length()))
         self._sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[: len(data)], out=self._sums[1:])
 
@@ -97,6 +97,6 @@ def picked_texts(df: DataFrame, column: str, most: int) -> DataFrame:
     return hashed.where(F.col("_hash") <= F.lit(highest)).dropDuplicates(["_hash"]).select(column)
 
 
-def limit_batches(spark: SparkSession, most: int = 8 << 20) -> None:
+def limit_batches(spark: SparkSession, most: int = 2 << 20) -> None:
     """Have this session hand rows to Python ``most`` bytes at a time, as ten thousand texts may be very long."""
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(most))
