@@ -47,6 +47,7 @@ class ToxicityModel:
         parts = [word_buckets(part) for part in slices(texts)]
         buckets = np.concatenate([np.zeros((0, 2), np.int32), *(b for b, _ in parts)])
         sizes = np.concatenate([np.zeros(0, np.int64), *(np.diff(limits) for _, limits in parts)])
+        del parts
         limits = np.append(0, np.cumsum(sizes))
         doc = np.repeat(np.arange(len(sizes)), sizes)
 
@@ -54,6 +55,7 @@ class ToxicityModel:
         pairs = np.unique(np.concatenate([buckets[:, k].astype(np.int64) << 32 | doc for k in (0, 1)]))
         self.buckets, first, texts_with = np.unique(pairs >> 32, return_index=True, return_counts=True)
         toxic = np.add.reduceat(labels[pairs & 0xFFFFFFFF], first) if len(first) else np.zeros(0)
+        del pairs
         often = texts_with >= 3
         self.buckets, toxic, texts_with = self.buckets[often], toxic[often], texts_with[often]
         self._index = None
@@ -83,7 +85,7 @@ class ToxicityModel:
         if 0 < labels.sum() < len(labels):
             checked = np.arange(len(labels)) % 5 == 0
             self._train(rows, limits, labels, np.flatnonzero(~checked), rounds)
-            logits, guess = self._logits(rows, limits)
+            logits, guess = self._logits_in_runs(rows, limits)
             for k in range(len(self.shift)):
                 for own in (checked & (guess == k), guess == k, checked):
                     if len(set(labels[own].tolist())) == 2:
@@ -127,6 +129,16 @@ class ToxicityModel:
             guess[full] = np.add.reduceat(self.by_language[rows[:, 0]], limits[full], axis=0).argmax(axis=1)
         return pooled @ self.output + self.offset, guess
 
+    def _logits_in_runs(self, rows: np.ndarray, limits: np.ndarray, most: int = 1 << 17) -> tuple[np.ndarray, np.ndarray]:
+        """The same for runs of about ``most`` words, as their vectors take many times the memory of the words."""
+        out, i = [], 0
+        while i < len(limits) - 1:
+            j = max(i + 1, int(np.searchsorted(limits, limits[i] + most, "right")) - 1)
+            out.append(self._logits(rows[limits[i] : limits[j]], limits[i : j + 1] - limits[i]))
+            i = j
+        logits, guess = zip(*out)
+        return np.concatenate(logits), np.concatenate(guess)
+
     def _train(self, rows: np.ndarray, limits: np.ndarray, labels: np.ndarray, chosen: np.ndarray, rounds: int) -> None:
         """Adam on the logistic loss. A filter's gradient reaches only the words of its strongest response."""
         weights = [self.words, *self.filters, self.bias, self.output, self.offset]
