@@ -75,6 +75,17 @@ def is_quarter_end(d: Column | str) -> Column:
     return (d == F.last_day(d)) & (F.month(d) % 3 == 0)
 
 
+def is_month_start(d: Column | str) -> Column:
+    """True on day 1 of a month; NULL for a NULL date."""
+    return F.day(_col(d)) == 1
+
+
+def is_quarter_label(d: Column | str) -> Column:
+    """True on day 1 of a quarter's last month: 1 March, 1 June, 1 September and 1 December."""
+    d = _col(d)
+    return (F.day(d) == 1) & (F.month(d) % 3 == 0)
+
+
 def month_end(d: Column | str) -> Column:
     """Last day of the date's month."""
     return F.last_day(_col(d))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators.typing import Checked
-from ledgerlens.plans import acceptance, analysis, detail, model, raw_audits, rebuild, reports, staged_audits
+from ledgerlens.plans import acceptance, analysis, detail, model, raw_audits, raw_series, rebuild, reports, staged_audits, suites
 from ledgerlens.sources import export
 from ledgerlens.plans.pipeline import BankingModel
 from ledgerlens.sources.store import read_stored, run_location, store_table
@@ -221,6 +221,27 @@ def required_period_coverage_rates(spark: SparkSession, source_dir: str) -> Data
     return raw_audits.required_period_coverage_rates(raw.adi_quarterly_raw(), raw.rate_monthly_raw())
 
 
+def numeric_profile_series(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Profile every value column of the quarterly panel, the rates and the price indexes."""
+    raw = RawTables(spark, source_dir)
+    last_keys = {"adi_quarterly_raw": "entity_quarter_end", "rate_monthly_raw": "period_raw", "cpi_monthly_raw": "period_raw", "cpi_quarterly_raw": "period_raw"}
+    return raw_series.numeric_profile_series({name: (raw.table(name), key) for name, key in last_keys.items()})
+
+
+def calendar_audit_price(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Audit the calendars of the monthly and quarterly price index and of every detail sheet."""
+    raw = RawTables(spark, source_dir)
+    return raw_series.calendar_audit_price(raw.cpi_monthly_raw(), raw.cpi_quarterly_raw(), raw.sheet_rows())
+
+
+def price_coverage_bank_periods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count the bank panels' months and quarters for which the price index has numbers."""
+    m = _model(spark, source_dir)
+    return raw_series.price_coverage_bank_periods(
+        m.stage_bank_monthly.rows, m.stage_bank_quarterly.rows, m.raw.cpi_monthly_raw(), m.raw.cpi_quarterly_raw()
+    )
+
+
 # Staged audits and reconciliations ---------------------------------------------
 
 
@@ -343,6 +364,20 @@ def model_acceptance(spark: SparkSession, source_dir: str) -> DataFrame:
     return acceptance.model_acceptance(_model(spark, source_dir))
 
 
+def price_index_acceptance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accept the staged monthly and quarterly price index."""
+    m = _model(spark, source_dir)
+    return suites.price_index_acceptance(
+        m.stage_cpi_monthly.rows, m.stage_cpi_quarterly.rows, m.raw.cpi_monthly_raw(), m.raw.cpi_quarterly_raw()
+    )
+
+
+def capital_acceptance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accept the quarterly capital data, staged and as a fact."""
+    m = _model(spark, source_dir)
+    return suites.capital_acceptance(m.stage_bank_quarterly.rows, m.fact_bank_quarterly.rows)
+
+
 # Analyses ----------------------------------------------------------------------
 
 
@@ -358,6 +393,17 @@ def capital_by_sector(spark: SparkSession, source_dir: str) -> DataFrame:
     return analysis.capital_by_sector(m.fact_bank_quarterly.rows, m.dim_bank)
 
 
+def sector_capital_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarterly capital and risk-weighted assets per sector."""
+    m = _model(spark, source_dir)
+    return analysis.sector_capital_history(m.fact_bank_quarterly.rows, m.dim_bank)
+
+
+def balance_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly and annual change of every balance measure, per bank and for all banks."""
+    return analysis.balance_change(_model(spark, source_dir).fact_bank_monthly.rows)
+
+
 def sector_balance_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly balance history per sector and for all banks."""
     m = _model(spark, source_dir)

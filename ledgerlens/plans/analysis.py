@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import months_before
@@ -52,6 +52,38 @@ def capital_by_sector(fact: DataFrame, register: DataFrame) -> DataFrame:
     return latest.select("sector", "report_date", *[scaled(c, 1000).alias(c) for c in sums])
 
 
+def sector_capital_history(fact: DataFrame, register: DataFrame) -> DataFrame:
+    """CET1 capital and risk-weighted assets per sector at every quarter end, in billions."""
+    sums = {"cet1_capital": F.col("cet1_capital_million"), "risk_weighted_assets": F.col("rwa_million")}
+    totals = period_totals(with_sector(fact, register), sums, ["sector"])
+    return totals.select("sector", "report_date", *[scaled(c, 1000).alias(c) for c in sums])
+
+
+def balance_change(fact: DataFrame) -> DataFrame:
+    """Change of every balance measure over one and twelve months, per bank and for all banks.
+
+    The earlier value is the one at the exact month end; without it there is
+    no change. All banks have ``bank_code`` NULL and take whoever reports.
+    """
+    names = list(balance_sums())
+    per_bank = period_totals(fact, balance_sums(), ["bank_code"])
+    overall = period_totals(per_bank, {n: n for n in names}, []).select(F.lit(None).cast("string").alias("bank_code"), "report_date", *names)
+    totals = per_bank.unionByName(overall)
+    wide = totals
+    for span, months in (("month", 1), ("year", 12)):
+        wide = with_prior(wide, names, ["bank_code"], months, prior_totals=totals)
+        wide = wide.drop("prior_date").withColumnsRenamed({f"prior_{n}": f"{span}_{n}" for n in names})
+
+    def row(name: str) -> Column:
+        changes = []
+        for span in ("month", "year"):
+            before = F.col(f"{span}_{name}")
+            changes += [scaled(F.col(name) - before, 1000).alias(f"{span}_change"), (growth(name, before) * 100).alias(f"{span}_change_pct")]
+        return F.struct(F.lit(name).alias("measure"), scaled(name, 1000).alias("value"), *changes)
+
+    return wide.select("bank_code", "report_date", F.inline(F.array(*map(row, names))))
+
+
 def sector_balance_history(fact: DataFrame, register: DataFrame) -> DataFrame:
     """Monthly assets, loans and deposits per sector and for all banks, in billions."""
     sums = {"total_assets": "assets_million", "total_loans": "loans_million", "total_deposits": "deposits_million"}

@@ -825,6 +825,23 @@ CAPITAL_BY_SECTOR = (
     "CAST(sum(rwa_million) AS DOUBLE) / 1000 AS risk_weighted_assets "
     "FROM e JOIN f ON f.sector = e.sector AND f.report_date = e.report_date GROUP BY e.sector, e.report_date"
 )
+SECTOR_CAPITAL_HISTORY = (
+    f"SELECT b.sector, f.report_date, {bn('sum(cet1_capital_million)')} AS cet1_capital, {bn('sum(rwa_million)')} AS risk_weighted_assets "
+    f"FROM ({FACT_BANK_QUARTERLY}) f JOIN bank_register b ON f.bank_code = b.bank_code GROUP BY b.sector, f.report_date"
+)
+BALANCE_CHANGE = (
+    f"WITH f AS ({FACT_BANK_MONTHLY}), t AS ("
+    + " UNION ALL ".join(
+        f"SELECT {bank} AS bank_code, report_date, '{n}' AS measure, sum({c}) AS v FROM f GROUP BY ALL" for n, c in _SIX.items() for bank in ("bank_code", "NULL")
+    )
+    + f") SELECT t.bank_code, t.report_date, t.measure, {bn('t.v')} AS value, "
+    f"{bn('t.v - m.v')} AS month_change, {ratio('t.v - m.v', 'm.v')} * 100 AS month_change_pct, "
+    f"{bn('t.v - y.v')} AS year_change, {ratio('t.v - y.v', 'y.v')} * 100 AS year_change_pct FROM t "
+    + " ".join(
+        f"LEFT JOIN t {x} ON {x}.measure = t.measure AND {x}.bank_code IS NOT DISTINCT FROM t.bank_code AND {x}.report_date = {months_before('t.report_date', n)}"
+        for x, n in (("m", 1), ("y", 12))
+    )
+)
 SECTOR_BALANCE_HISTORY = (
     f"WITH f AS ({FACT_BANK_MONTHLY}) "
     "SELECT b.sector, f.report_date, count(*) AS bank_count, "
@@ -1069,6 +1086,8 @@ REFERENCE_SQL: dict[str, str] = {
     "model_acceptance": MODEL_ACCEPTANCE,
     "balances_by_sector": BALANCES_BY_SECTOR,
     "capital_by_sector": CAPITAL_BY_SECTOR,
+    "sector_capital_history": SECTOR_CAPITAL_HISTORY,
+    "balance_change": BALANCE_CHANGE,
     "sector_balance_history": SECTOR_BALANCE_HISTORY,
     "loan_to_deposit_ratio_by_bank": LOAN_TO_DEPOSIT_RATIO_BY_BANK,
     "total_assets_yoy_history": TOTAL_ASSETS_YOY_HISTORY,
