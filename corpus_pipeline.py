@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.decontamination import find_benchmark_passages, remove_spans
-from ledgerlens.llm.languages import identify, train_language_model
+from ledgerlens.llm.languages import identified, train_language_model
 from ledgerlens.llm.near_duplicates import one_per_group
 from ledgerlens.llm.packing import pack_documents
 from ledgerlens.llm.tokens import tokenizer_file
@@ -21,7 +21,7 @@ from ledgerlens.sources.tables import read_table
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters, and those unlike every known language."""
-    return docs.where(~identify(train_language_model(docs))("text")["rejected"])
+    return identified(docs, train_language_model(docs)).where("NOT found.rejected").select("doc.*")
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,21 +5,27 @@ it in the same word. All languages share sorted arrays of n-gram codes, with a
 column of log probabilities each. A text's language is the one with the lowest
 cross-entropy per letter. A text whose entropy is far above what is usual for
 that language is rejected.
+
+A model that is small enough goes to every executor. The n-grams of a larger
+one stay in a stored table. Texts are then scored in blocks, each with a model
+of just the n-grams that it asks the table for. Both ways give the same result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from ledgerlens.llm.texts import limit_batches, picked_texts, slices
+from ledgerlens.llm.texts import limit_batches, picked_texts, settle, slices
 
 UNKNOWN = "und"
 ORDER = 4
@@ -99,24 +105,48 @@ def count_ngrams(docs: DataFrame) -> DataFrame:
     return found.mapInArrow(count, "lang string, code long, n long").groupBy("lang", "code").agg(F.sum("n").alias("n"))
 
 
-def _probabilities(codes: np.ndarray, n: np.ndarray, width: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Interpolated Kneser-Ney estimates for one language, for orders 1 to ``ORDER``.
+class Order(NamedTuple):
+    """Sorted n-grams of one length in one language with their counts, and their contexts.
 
-    Each order has its codes, their probabilities, its contexts and the share
-    that a context leaves to the order below. Lower orders count the different
-    letters that an n-gram follows.
+    A context has the sum and the number of its n-grams. ``discount`` is what
+    each count gives to the order below.
     """
+
+    codes: np.ndarray
+    n: np.ndarray
+    contexts: np.ndarray
+    total: np.ndarray
+    kinds: np.ndarray
+    discount: float
+
+
+def _discount(ones: int, twos: int) -> float:
+    return min(0.9, max(0.1, ones / max(1, ones + 2 * twos)))
+
+
+def _orders(codes: np.ndarray, n: np.ndarray) -> list[Order]:
+    """Orders 1 to ``ORDER`` of one language. Lower ones count the different letters that an n-gram follows."""
     counts = [(codes, n)]
     for k in reversed(range(1, ORDER)):
         shorter, at = np.unique(counts[0][0] & np.uint64((1 << 16 * k) - 1), return_inverse=True)
         counts.insert(0, (shorter, np.bincount(at)))
-    below, out = None, []
+    out = []
     for codes, n in counts:
         contexts, at = np.unique(codes >> np.uint64(16), return_inverse=True)
-        ones, twos = (n == 1).sum(), (n == 2).sum()
-        discount = min(0.9, max(0.1, ones / max(1, ones + 2 * twos)))
-        total = np.bincount(at, n)
-        left = discount * np.bincount(at) / total
+        out.append(Order(codes, n, contexts, np.bincount(at, n), np.bincount(at), _discount((n == 1).sum(), (n == 2).sum())))
+    return out
+
+
+def _probabilities(orders: list[Order], width: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Interpolated Kneser-Ney estimates for one language.
+
+    Each order has its codes, their probabilities, its contexts and the share
+    that a context leaves to the order below.
+    """
+    below, out = None, []
+    for codes, n, contexts, total, kinds, discount in orders:
+        at = np.searchsorted(contexts, codes >> np.uint64(16))
+        left = discount * kinds / total
         if below is None:
             lower = 1 / width
         else:
@@ -131,11 +161,22 @@ class LanguageModel:
     """Character models of several languages over shared sorted code arrays."""
 
     def __init__(self, counts: dict[str, tuple[np.ndarray, np.ndarray]]):
-        self.languages = sorted(counts)
-        self.limits = np.full(len(self.languages), np.inf)
         width = len(np.unique(np.concatenate([c & np.uint64(0xFFFF) for c, _ in counts.values()]))) + 1 if counts else 1
+        self._fill({x: _orders(*counts[x]) for x in sorted(counts)}, width)
+
+    @classmethod
+    def of_orders(cls, orders: dict[str, list[Order]], width: int, limits: np.ndarray) -> LanguageModel:
+        """A model of some n-grams out of a larger one. With each must come its endings and all their contexts."""
+        model = cls.__new__(cls)
+        model._fill(orders, width)
+        model.limits = limits
+        return model
+
+    def _fill(self, orders: dict[str, list[Order]], width: int) -> None:
+        self.languages = list(orders)
+        self.limits = np.full(len(self.languages), np.inf)
         self.floor = np.float32(np.log(1 / width))
-        single = [_probabilities(*counts[x], width) for x in self.languages]
+        single = [_probabilities(x, width) for x in orders.values()]
         self.orders: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = []
         for k in range(ORDER if single else 0):
             contexts = np.unique(np.concatenate([s[k][2] for s in single]))
@@ -160,6 +201,8 @@ class LanguageModel:
         if len(missing):
             rest = codes[missing]
             out[missing] = self._log(rest & np.uint64((1 << 16 * (order - 1)) - 1), order - 1)
+            if not len(contexts):
+                return out
             at = np.minimum(np.searchsorted(contexts, rest >> np.uint64(16)), len(contexts) - 1)
             seen = contexts[at] == rest >> np.uint64(16)
             out[missing[seen]] += left[at[seen]]
@@ -190,33 +233,122 @@ class LanguageModel:
         return pa.StructArray.from_arrays(columns, RESULT.names)
 
 
-def train_language_model(docs: DataFrame, calibration: int = 4000, usual: float = 0.999, slack: float = 1.25, most: int = 4 << 20) -> LanguageModel:
+def _asked(codes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """What a model needs to know for these n-grams: each order's endings (1 to ``ORDER``) and their contexts (negative)."""
+    for k in range(1, ORDER + 1):
+        shorter = np.unique(codes & np.uint64((1 << 16 * k) - 1 & 0xFFFFFFFFFFFFFFFF))
+        yield k, shorter
+        yield -k, np.unique(shorter >> np.uint64(16))
+
+
+class StoredLanguageModel:
+    """The same model with its n-grams in a table, for any number of them.
+
+    The table has a row for each language, order and n-gram with its count
+    ``n``. Contexts have negative orders, and the number of their n-grams in
+    ``kinds``.
+    """
+
+    def __init__(self, counts: DataFrame):
+        """``counts`` has ``lang``, ``code`` and ``n``, as from ``count_ngrams``."""
+        tables, grams = [], counts
+        for k in reversed(range(1, ORDER + 1)):
+            if k < ORDER:
+                shorter = F.col("code").bitwiseAND(F.lit((1 << 16 * k) - 1).cast("long"))
+                grams = grams.groupBy("lang", shorter.alias("code")).agg(F.count("*").alias("n"))
+            contexts = grams.groupBy("lang", F.shiftrightunsigned("code", 16).alias("code")).agg(F.sum("n").alias("n"), F.count("*").alias("kinds"))
+            tables.append(grams.select("lang", F.lit(k).alias("order"), "code", "n", F.lit(0).cast("long").alias("kinds")))
+            tables.append(contexts.select("lang", F.lit(-k).alias("order"), "code", "n", "kinds"))
+        self.table = settle(reduce(DataFrame.union, tables))
+        seen = self.table.where("order > 0").groupBy("lang", "order").agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).collect()
+        self.discounts = {(lang, order): _discount(ones, twos) for lang, order, ones, twos in seen}
+        self.languages = sorted({lang for lang, _ in self.discounts})
+        self.limits = np.full(len(self.languages), np.inf)
+        self.width = self.table.where("order = 1").select("code").distinct().count() + 1
+
+    def identify(self, docs: DataFrame) -> DataFrame:
+        """``doc`` and ``found`` as from ``identified``. A block is what Python gets at a time."""
+        languages, discounts, width, limits = self.languages, self.discounts, self.width, self.limits
+
+        def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for i, batch in enumerate(batches):
+                block = TaskContext.get().partitionId() << 32 | i
+                yield pa.RecordBatch.from_arrays([pa.array([block] * len(batch), pa.int64()), batch.column(0)], ["block", "doc"])
+
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for block in batch.column(0).unique():
+                    texts = batch.column(1).filter(pa.compute.equal(batch.column(0), block))
+                    codes = np.unique(np.concatenate([np.zeros(0, np.uint64), *(np.unique(c) for _, c, _ in ngrams(texts))]))
+                    for order, own in _asked(codes):
+                        columns = pa.array([block.as_py()] * len(own), pa.int64()), pa.array([order] * len(own), pa.int32()), own.view(np.int64)
+                        yield pa.RecordBatch.from_pydict(dict(zip(("block", "order", "code"), columns)))
+
+        def answer(texts: pa.Table, known: pa.Table) -> pa.Table:
+            lang, order, n, kinds = (known[x].to_numpy() for x in ("lang", "order", "n", "kinds"))
+            codes = known["code"].to_numpy().view(np.uint64)
+
+            def part(x: int, k: int) -> np.ndarray:
+                own = np.flatnonzero((lang == x) & (order == k))
+                return own[np.argsort(codes[own])]
+
+            orders: dict[str, list[Order]] = {}
+            for x, name in enumerate(languages):
+                pairs = [(part(x, k), part(x, -k), discounts[name, k]) for k in range(1, ORDER + 1)]
+                orders[name] = [Order(codes[a], n[a], codes[b], n[b], kinds[b], d) for a, b, d in pairs]
+            doc = texts["doc"].combine_chunks()
+            found = LanguageModel.of_orders(orders, width, limits).identify(pa.compute.struct_field(doc, "text").cast(pa.string()))
+            return pa.table({"doc": doc, "found": found})
+
+        rows = docs.select(F.struct("*").alias("doc"))
+        # Stored, so that a block has the same texts when it asks and when it is answered.
+        blocks = settle(rows.mapInArrow(number, T.StructType([T.StructField("block", T.LongType()), *rows.schema])))
+        asked = blocks.select("block", F.col("doc.text").cast("string").alias("text")).mapInArrow(ask, "block long, order int, code long").distinct()
+        place = F.array_position(F.lit(languages), F.col("lang")).cast("int") - 1
+        known = asked.join(self.table, ["order", "code"]).select("block", place.alias("lang"), "order", "code", "n", "kinds")
+        result = T.StructType([*rows.schema, T.StructField("found", RESULT)])
+        return blocks.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(answer, result)
+
+
+def train_language_model(docs: DataFrame, calibration: int = 4000, usual: float = 0.999, slack: float = 1.25, most: int = 4 << 20) -> LanguageModel | StoredLanguageModel:
     """Learn from the rows of ``docs`` that have ``lang`` and ``text``.
 
-    N-grams are counted over all of them. The model goes to every executor,
-    so it holds at most ``most`` entries, the most frequent ones. A language's
-    limit for rejection is the entropy that a share ``usual`` of its texts
-    stay under, times ``slack``; it comes from ``calibration`` different
+    All their n-grams count. Up to ``most`` different ones, over all languages,
+    make a model that goes to every executor; more stay in a stored table. A
+    language's limit for rejection is the entropy that a share ``usual`` of its
+    texts stay under, times ``slack``; it comes from ``calibration`` different
     texts picked by the hash of their content.
     """
     limit_batches(docs.sparkSession)
-    rows = count_ngrams(docs).orderBy(F.desc("n"), "lang", "code").limit(most).toArrow()
-    langs = np.array(rows["lang"].to_pylist(), object)
-    codes, n = rows["code"].to_numpy().view(np.uint64), rows["n"].to_numpy()
-    counts = {}
-    for lang in set(langs.tolist()):
-        own = np.flatnonzero(langs == lang)
-        own = own[np.argsort(codes[own])]
-        counts[lang] = codes[own], n[own]
-    model = LanguageModel(counts)
+    stored = settle(count_ngrams(docs))
+    model = StoredLanguageModel(stored) if stored.count() > most else _collected(stored)
     known = docs.where("lang IS NOT NULL").select(F.col("text").cast("string"))
-    picked = picked_texts(known, "text", calibration).select(identify(model)("text").alias("r"))
-    usual_entropy = picked.where("r.entropy IS NOT NULL").groupBy("r.language").agg(F.percentile("r.entropy", usual)).collect()
+    picked = identified(picked_texts(known, "text", calibration), model)
+    usual_entropy = picked.where("found.entropy IS NOT NULL").groupBy("found.language").agg(F.percentile("found.entropy", usual)).collect()
     for lang, entropy in usual_entropy:
         model.limits[model.languages.index(lang)] = entropy * slack
     return model
 
 
+def _collected(stored: DataFrame) -> LanguageModel:
+    rows = stored.toArrow()
+    langs = rows["lang"].combine_chunks().dictionary_encode()
+    codes, n, at = rows["code"].to_numpy().view(np.uint64), rows["n"].to_numpy(), langs.indices.to_numpy()
+    counts = {}
+    for k, lang in enumerate(langs.dictionary.to_pylist()):
+        own = np.flatnonzero(at == k)
+        own = own[np.argsort(codes[own])]
+        counts[lang] = codes[own], n[own]
+    return LanguageModel(counts)
+
+
+def identified(docs: DataFrame, model: LanguageModel | StoredLanguageModel) -> DataFrame:
+    """Each row of ``docs`` as ``doc``, and what ``identify`` finds for its ``text`` as ``found``."""
+    if isinstance(model, StoredLanguageModel):
+        return model.identify(docs)
+    return docs.select(F.struct("*").alias("doc"), identify(model)("text").alias("found"))
+
+
 def identify(model: LanguageModel):
     """A function from a text column to ``language``, ``score`` (0 to 1), ``entropy`` and ``rejected``.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.chats import format_chats, linear_replies, read_turns, unescape
 from ledgerlens.llm.decontamination import find_benchmark_passages
-from ledgerlens.llm.languages import identify, train_language_model
+from ledgerlens.llm.languages import identified, train_language_model
 from ledgerlens.llm.main_text import extract_main_text, learn_weights
 from ledgerlens.llm.near_duplicates import near_duplicate_groups
 from ledgerlens.llm.packing import pack_documents
@@ -91,8 +91,8 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     """The language of all documents; a quarter of them, ``held_out``, is never learnt from."""
     docs = read_table(spark, source_dir, "documents")
     model = train_language_model(docs.where(~in_fold("doc_id", 4, 2)))
-    found = docs.select("doc_id", in_fold("doc_id", 4, 2).alias("held_out"), identify(model)("text").alias("r"))
-    return found.select("doc_id", "held_out", F.col("r.language").alias("lang_pred"), "r.score")
+    found = identified(docs.select("doc_id", "text"), model)
+    return found.select("doc.doc_id", in_fold("doc.doc_id", 4, 2).alias("held_out"), F.col("found.language").alias("lang_pred"), "found.score")
 
 
 def token_file_index(spark: SparkSession, source_dir: str) -> DataFrame:

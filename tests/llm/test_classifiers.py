@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import queries
-from ledgerlens.llm.languages import LanguageModel, identify, ngrams, train_language_model
+from ledgerlens.llm.languages import LanguageModel, identified, identify, ngrams, train_language_model
 from ledgerlens.llm.main_text import blocks, extract_main_text, learn_weights
 from ledgerlens.llm.toxicity import score_toxicity, train_toxicity_model
 
@@ -50,6 +50,21 @@ def test_texts_without_letters_are_undetermined(spark):
     assert {r.r.language for r in empty} == {"und"}
 
 
+def test_no_ngrams_are_lost_however_many_there_are(spark):
+    # Made-up texts: one language has few texts beside another with many.
+    rows = [(k, "aa", "abba baba cabba") for k in range(60)] + [(60, "bb", "xyx yxy zyx"), (61, "bb", "日本語 xyz"), (62, None, None), (63, None, "ωω 12"), (64, None, "yxyx zy")]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    found = []
+    for most in (4 << 20, 5):
+        rows = identified(docs, train_language_model(docs, most=most)).select("doc.*", "found").collect()
+        found.append({r.doc_id: r for r in rows})
+        assert len(rows) == 65 and [found[-1][k].found.language for k in (0, 60, 61, 62, 64)] == ["aa", "bb", "bb", "und", "bb"]
+    for k, one in found[0].items():
+        other = found[1][k]
+        assert one[:3] == other[:3] and one.found.language == other.found.language and one.found.rejected == other.found.rejected
+        assert np.allclose([one.found.score, one.found.entropy or 0], [other.found.score, other.found.entropy or 0], rtol=1e-5)
+
+
 def test_toxicity_on_held_out_documents(spark):
     folder = data_dir("sf0.01")
     found = queries.toxicity_scores(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").where("held_out")
