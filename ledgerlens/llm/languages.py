@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from ledgerlens.llm.texts import limit_batches, picked_texts, settle, slices
+from ledgerlens.llm.texts import limit_batches, settle, slices
 
 UNKNOWN = "und"
 ORDER = 4
@@ -310,23 +310,22 @@ class StoredLanguageModel:
         return blocks.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(answer, result)
 
 
-def train_language_model(docs: DataFrame, calibration: int = 4000, usual: float = 0.999, slack: float = 1.25, most: int = 4 << 20) -> LanguageModel | StoredLanguageModel:
+def train_language_model(docs: DataFrame, usual: float = 0.999, slack: float = 1.25, most: int = 4 << 20, rejecting: bool = True) -> LanguageModel | StoredLanguageModel:
     """Learn from the rows of ``docs`` that have ``lang`` and ``text``.
 
     All their n-grams count. Up to ``most`` different ones, over all languages,
     make a model that goes to every executor; more stay in a stored table. A
-    language's limit for rejection is the entropy that a share ``usual`` of its
-    texts stay under, times ``slack``; it comes from ``calibration`` different
-    texts picked by the hash of their content.
+    language's limit for rejection is the entropy that a share ``usual`` of all
+    texts found to be in it stay under, times ``slack``. Without ``rejecting``
+    there are no limits, which saves reading the texts once more.
     """
     limit_batches(docs.sparkSession)
     stored = settle(count_ngrams(docs))
     model = StoredLanguageModel(stored) if stored.count() > most else _collected(stored)
-    known = docs.where("lang IS NOT NULL").select(F.col("text").cast("string"))
-    picked = identified(picked_texts(known, "text", calibration), model)
-    usual_entropy = picked.where("found.entropy IS NOT NULL").groupBy("found.language").agg(F.percentile("found.entropy", usual)).collect()
-    for lang, entropy in usual_entropy:
-        model.limits[model.languages.index(lang)] = entropy * slack
+    if rejecting and model.languages:
+        found = identified(docs.where("lang IS NOT NULL").select("text"), model).where("found.entropy IS NOT NULL")
+        for lang, entropy in found.groupBy("found.language").agg(F.percentile_approx("found.entropy", usual, 100_000)).collect():
+            model.limits[model.languages.index(lang)] = entropy * slack
     return model
 
 

@@ -90,7 +90,7 @@ def benchmark_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     """The language of all documents; a quarter of them, ``held_out``, is never learnt from."""
     docs = read_table(spark, source_dir, "documents")
-    model = train_language_model(docs.where(~in_fold("doc_id", 4, 2)))
+    model = train_language_model(docs.where(~in_fold("doc_id", 4, 2)), rejecting=False)
     found = identified(docs.select("doc_id", "text"), model)
     return found.select("doc.doc_id", in_fold("doc.doc_id", 4, 2).alias("held_out"), F.col("found.language").alias("lang_pred"), "found.score")
 

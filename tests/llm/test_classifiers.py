@@ -65,6 +65,15 @@ def test_no_ngrams_are_lost_however_many_there_are(spark):
         assert np.allclose([one.found.score, one.found.entropy or 0], [other.found.score, other.found.entropy or 0], rtol=1e-5)
 
 
+def test_limits_come_from_all_texts_of_a_language(spark):
+    # Made-up texts: five in a rare language beside 40,000 in another.
+    common = spark.range(40_000).select(F.lit("aa").alias("lang"), F.concat(F.lit("abba baba "), "id").alias("text"))
+    rare = spark.createDataFrame([("bb", x) for x in ("xyx", "xyx yxy", "xyx xyx", "yxy xyx", "xyxyyzzyzx")], common.schema)
+    model = train_language_model(common.union(rare))
+    highest = max(r.found.entropy for r in identified(rare, model).collect())
+    assert math.isclose(model.limits[model.languages.index("bb")], 1.25 * highest, rel_tol=1e-6)
+
+
 def test_toxicity_on_held_out_documents(spark):
     folder = data_dir("sf0.01")
     found = queries.toxicity_scores(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").where("held_out")
