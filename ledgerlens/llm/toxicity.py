@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.llm.decontamination import words_of
-from ledgerlens.llm.texts import LOWER, Slice, SpanHashes, limit_batches, slices
+from ledgerlens.llm.texts import LOWER, Slice, SpanHashes, limit_batches, settle, slices
 
 BUCKET_BITS = 22
 BEGINNING = 5
@@ -25,6 +25,8 @@ SIZE = 8
 FILTERS = 8
 #: The score at and above which a text counts as toxic, in every language.
 THRESHOLD = 0.7
+#: Outputs are counted in so many steps for each unit, up to the farthest from zero.
+STEPS, FARTHEST = 32, 30
 
 
 def word_buckets(part: Slice) -> tuple[np.ndarray, np.ndarray]:
@@ -82,15 +84,9 @@ class ToxicityModel:
         self.by_language[0] = 0
 
         self.shift = np.zeros(max(1, len(self.languages)))
-        if 0 < labels.sum() < len(labels):
-            checked = np.arange(len(labels)) % 5 == 0
-            self._train(rows, limits, labels, np.flatnonzero(~checked), rounds)
-            logits, guess = self._logits_in_runs(rows, limits)
-            for k in range(len(self.shift)):
-                for own in (checked & (guess == k), guess == k, checked):
-                    if len(set(labels[own].tolist())) == 2:
-                        self.shift[k] = _threshold(logits[own], labels[own])
-                        break
+        self.trained = bool(0 < labels.sum() < len(labels))
+        if self.trained:
+            self._train(rows, limits, labels, np.arange(len(labels)), rounds)
 
     def __getstate__(self) -> dict:
         return self.__dict__ | {"_index": None}
@@ -129,16 +125,6 @@ class ToxicityModel:
             guess[full] = np.add.reduceat(self.by_language[rows[:, 0]], limits[full], axis=0).argmax(axis=1)
         return pooled @ self.output + self.offset, guess
 
-    def _logits_in_runs(self, rows: np.ndarray, limits: np.ndarray, most: int = 1 << 17) -> tuple[np.ndarray, np.ndarray]:
-        """The same for runs of about ``most`` words, as their vectors take many times the memory of the words."""
-        out, i = [], 0
-        while i < len(limits) - 1:
-            j = max(i + 1, int(np.searchsorted(limits, limits[i] + most, "right")) - 1)
-            out.append(self._logits(rows[limits[i] : limits[j]], limits[i : j + 1] - limits[i]))
-            i = j
-        logits, guess = zip(*out)
-        return np.concatenate(logits), np.concatenate(guess)
-
     def _train(self, rows: np.ndarray, limits: np.ndarray, labels: np.ndarray, chosen: np.ndarray, rounds: int) -> None:
         """Adam on the logistic loss. A filter's gradient reaches only the words of its strongest response."""
         weights = [self.words, *self.filters, self.bias, self.output, self.offset]
@@ -179,40 +165,76 @@ class ToxicityModel:
                     v += 0.001 * (g * g - v)
                     w -= 0.01 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
 
-    def scores(self, texts: pa.Array) -> np.ndarray:
-        """Toxicity of each text, 0 to 1; a language's threshold lies at ``THRESHOLD``. NULL is scored as an empty text."""
-        out = [np.zeros(0)]
+    def outputs(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Output before the logistic function, and the guessed language, of each text. NULL is an empty text."""
+        logits, guess = [np.zeros(0)], [np.zeros(0, int)]
         for part in slices(texts):
             buckets, limits = word_buckets(part)
-            logits, guess = self._logits(self._rows(buckets), limits)
-            out.append(_sigmoid(logits - self.shift[guess] + np.log(THRESHOLD / (1 - THRESHOLD))))
-        return np.concatenate(out)
+            for out, found in zip((logits, guess), self._logits(self._rows(buckets), limits)):
+                out.append(found)
+        return np.concatenate(logits), np.concatenate(guess)
+
+    def scores(self, texts: pa.Array) -> np.ndarray:
+        """Toxicity of each text, 0 to 1; a language's threshold lies at ``THRESHOLD``."""
+        logits, guess = self.outputs(texts)
+        return _sigmoid(logits - self.shift[guess] + np.log(THRESHOLD / (1 - THRESHOLD)))
+
+    def set_thresholds(self, counts: np.ndarray, shared: float = 1) -> None:
+        """Choose each language's cut from ``counts`` of texts by label, guessed language and step of their output.
+
+        All languages together count as ``shared`` more texts of each label,
+        which also gives a cut to languages that lack a label.
+        """
+        every = counts.sum(axis=1)
+        every = every / every.sum(axis=1, keepdims=True)
+        for k in range(len(self.shift)):
+            self.shift[k] = _threshold(counts[:, k] + shared * every)
 
 
-def _threshold(logits: np.ndarray, labels: np.ndarray) -> float:
+def _threshold(counts: np.ndarray) -> float:
     """The cut with the best mean of both classes' accuracies; the middle one of those."""
-    order = np.argsort(logits)
-    logits, labels = logits[order], labels[order]
-    below = np.append(0, np.cumsum(labels == 0)) / (labels == 0).sum() - np.append(0, np.cumsum(labels)) / labels.sum()
-    best = np.flatnonzero(below >= below.max() - 1e-9)
-    cuts = np.concatenate([[logits[0] - 1], (logits[1:] + logits[:-1]) / 2, [logits[-1] + 1]])
-    return float(cuts[best[len(best) // 2]])
+    clean, toxic = np.cumsum(counts / counts.sum(axis=1, keepdims=True), axis=1)
+    best = np.flatnonzero(clean - toxic >= (clean - toxic).max() - 1e-9)
+    return (best[len(best) // 2] + 1) / STEPS - FARTHEST
 
 
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, most: int = 6000) -> ToxicityModel:
-    """Learn from up to ``most`` documents with a label 0 or 1 in ``toxic``, at most half of them toxic.
+    """Learn from documents with a label 0 or 1 in ``toxic``.
 
-    They are picked by the hash of ``doc_id``, their texts taken whole. Labels
-    that are NULL don't count; a repeated ``doc_id`` may be used twice.
+    The weights are fitted to up to ``most`` of them, at most half of them
+    toxic. They are picked by the hash of ``doc_id``, their texts taken whole.
+    A fifth of the ids is never picked. The thresholds come from all labelled
+    documents that the weights weren't fitted to. Labels that are NULL don't
+    count; a repeated ``doc_id`` may be used twice.
     """
     limit_batches(docs.sparkSession)
-    known = labels.where("toxic IN (0, 1)").select("doc_id", "toxic").join(docs.select("doc_id").distinct(), "doc_id")
+    labels = labels.where("toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("int"))
+    known = labels.join(docs.select("doc_id").distinct(), "doc_id").where(F.xxhash64("doc_id") % 5 != 0)
     picked = [known.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id")).limit(most // 2) for k in (0, 1)]
     # The picked ids are few, whatever the corpus; only their texts are gathered.
-    labelled = docs.select("doc_id", "text", "lang").join(F.broadcast(picked[0].union(picked[1])), "doc_id")
-    rows = labelled.orderBy(F.xxhash64("doc_id"), "text").toArrow()
+    picked = settle(picked[0].union(picked[1]))
+    rows = docs.select("doc_id", "text", "lang").join(F.broadcast(picked), "doc_id").orderBy(F.xxhash64("doc_id"), "text").toArrow()
     texts = rows["text"].cast(pa.large_string()).combine_chunks()
-    return ToxicityModel(texts, rows["toxic"].to_numpy().astype(int), rows["lang"].to_pylist())
+    model = ToxicityModel(texts, rows["toxic"].to_numpy().astype(int), rows["lang"].to_pylist())
+    if not model.trained:
+        return model
+
+    @F.arrow_udf("struct<guess: int, step: int>")
+    def place(texts: pa.Array) -> pa.Array:
+        logits, guess = model.outputs(texts)
+        steps = np.clip((logits + FARTHEST) * STEPS, 0, 2 * FARTHEST * STEPS - 1)
+        return pa.StructArray.from_arrays([pa.array(guess, pa.int32()), pa.array(steps.astype(np.int32))], ["guess", "step"])
+
+    # Texts become two numbers before they meet their labels.
+    placed = docs.select("doc_id", place("text").alias("p")).join(labels, "doc_id")
+    fitted = picked.select("doc_id").distinct().withColumn("fitted", F.lit(1))
+    found = placed.join(F.broadcast(fitted), "doc_id", "left").groupBy(F.coalesce("fitted", F.lit(0)), "toxic", "p.guess", "p.step").count()
+    counts = np.zeros((2, 2, len(model.shift), 2 * FARTHEST * STEPS))
+    for *at, n in found.collect():
+        counts[tuple(at)] = n
+    # Without both labels among the others, the fitted documents count too.
+    model.set_thresholds(counts[0] if counts[0].sum(axis=(1, 2)).all() else counts.sum(axis=0))
+    return model
 
 
 def score_toxicity(model: ToxicityModel):

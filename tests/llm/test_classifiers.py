@@ -81,6 +81,20 @@ def test_toxicity_on_held_out_documents(spark):
     assert rates[0] < 0.05 and rates[1] > 0.6
 
 
+def test_toxicity_thresholds_fit_all_labelled_documents(spark):
+    folder = data_dir("sf0.1")
+    docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
+    model = train_toxicity_model(docs, labels, most=120)
+    rows = docs.join(labels.where("toxic IS NOT NULL"), "doc_id").select("toxic", "text").toArrow()
+    texts, labels = rows["text"].combine_chunks(), rows["toxic"].to_numpy()
+    scores, guess = model.scores(texts), model.outputs(texts)[1]
+    for k in range(len(model.languages)):
+        clean, toxic = (np.sort(scores[(guess == k) & (labels == x)]) for x in (0, 1))
+        right = [np.searchsorted(clean, cut) / len(clean) - np.searchsorted(toxic, cut) / len(toxic) for cut in (0.7, *clean, *toxic)]
+        # No other cut separates a language's texts twice as well.
+        assert right[0] > max(right) / 2
+
+
 def test_toxicity_without_labels_or_text(spark):
     docs = spark.createDataFrame([(1, "good day", "en"), (2, None, None), (3, "", "en")], "doc_id long, text string, lang string")
     labels = spark.createDataFrame([(1, 1), (2, None), (9, 0)], "doc_id long, toxic int")
