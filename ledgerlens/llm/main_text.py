@@ -4,6 +4,7 @@ A page is a row of words and tags. Words add to a region's score and tags take
 from it, each by how much more often its kind lies inside the article than
 outside on labelled pages. One scan over the running total finds the best
 region. Boxes in it that score below zero (adverts, comments) are left out.
+Forms, menus and dialogs are judged by their content, as some pages stand in one.
 """
 
 from __future__ import annotations
@@ -23,8 +24,13 @@ from ledgerlens.llm.texts import limit_batches, picked_texts
 
 TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>?|[^<]+|<", re.S)
 NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-#: Elements whose content is never text of the page.
-SKIPPED = frozenset("script style noscript template head title textarea select option button svg math iframe object canvas audio video form nav menu dialog".split())
+#: Elements whose content is never text of the page. Without an end tag, the first kind reaches to the page's end and the second is empty.
+RAW = frozenset("script style noscript template title textarea iframe".split())
+SKIPPED = RAW | frozenset("head select option button svg math".split())
+#: Elements that hold controls or stand-ins on most pages, and the whole article on some.
+WRAPPERS = frozenset("form nav menu dialog object canvas audio video".split())
+#: A run of text in such an element has more words than this for each block.
+FEW_WORDS = 10
 #: Elements that browsers show inside a line; all others start a new block.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark meter output q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -42,10 +48,10 @@ ARTICLE = ("article", "main")
 class Block:
     """Text between two block limits: its words, the tags in front of it, and the kind of box around it."""
 
-    __slots__ = ("text", "tags", "kind", "inside")
+    __slots__ = ("text", "tags", "kind", "inside", "wrappers")
 
-    def __init__(self, text: str, tags: list[str], kind: str, inside: bool):
-        self.text, self.tags, self.kind, self.inside = text, tags, kind, inside
+    def __init__(self, text: str, tags: list[str], kind: str, inside: bool, wrappers: list[int]):
+        self.text, self.tags, self.kind, self.inside, self.wrappers = text, tags, kind, inside, wrappers
 
 
 def _kind(tag: str, attributes: str) -> str:
@@ -54,20 +60,37 @@ def _kind(tag: str, attributes: str) -> str:
     return "aside" if tag in ("aside", "footer") or names & ASIDE else "header" if tag == "header" else "box"
 
 
+def _judge_wrappers(found: list[Block], forms: set[int]) -> None:
+    """Set blocks aside that stand in a wrapper without running text. If a page has nothing else, its forms are kept."""
+    now: Counter = Counter()
+    running = set()
+    for block in found:
+        for w in block.wrappers if block.kind == "box" else ():
+            now[w] = max(0, now[w]) + len(block.text.split()) - FEW_WORDS
+            if now[w] > 0:
+                running.add(w)
+    if not any(b.kind == "box" and running.issuperset(b.wrappers) for b in found):
+        running |= forms
+    for block in found:
+        if not running.issuperset(block.wrappers):
+            block.kind = "aside"
+
+
 def blocks(page: str) -> list[Block]:
     """The blocks of a page in order. Text in ``SKIPPED`` elements is left out; character references are decoded once."""
     out: list[Block] = []
-    stack: list[tuple[str, str]] = []
+    stack: list[tuple[str, str, int]] = []
     words: list[str] = []
     tags: list[str] = []
+    forms: set[int] = set()
     at = 0
 
     def close() -> None:
         nonlocal tags
         if text := " ".join(html.unescape("".join(words)).split()):
-            kinds = [k for _, k in stack]
+            kinds = [k for _, k, _ in stack]
             kind = "aside" if "aside" in kinds else "header" if "header" in kinds else "box"
-            out.append(Block(text, tags, kind, any(t in ARTICLE for t, _ in stack)))
+            out.append(Block(text, tags, kind, any(t in ARTICLE for t, _, _ in stack), [start for t, _, start in stack if t in WRAPPERS]))
             tags = []
         words.clear()
 
@@ -81,7 +104,10 @@ def blocks(page: str) -> list[Block]:
         if not m[1] and tag in SKIPPED and not m[3].endswith("/"):
             close()
             end = re.compile(rf"</{re.escape(tag)}\s*>" + ("|<body" if tag == "head" else ""), re.I).search(page, at)
-            at = len(page) if end is None else end.start() if end[0][1] != "/" else end.end()
+            if end is not None:
+                at = end.start() if end[0][1] != "/" else end.end()
+            elif tag in RAW:
+                at = len(page)
             tags.append(tag)
             continue
         if tag in INLINE:
@@ -91,14 +117,17 @@ def blocks(page: str) -> list[Block]:
         close()
         tags.append(m[1] + tag)
         if m[1]:
-            if tag in (t for t, _ in stack):
+            if tag in (t for t, _, _ in stack):
                 while stack.pop()[0] != tag:
                     pass
         elif tag not in EMPTY:
             if stack and stack[-1][0] in OPEN_ENDED.get(tag, ()):
                 stack.pop()
-            stack.append((tag, _kind(tag, m[3]) if tag in BOXES else "box"))
+            stack.append((tag, _kind(tag, m[3]) if tag in BOXES else "box", m.start()))
+            if tag == "form":
+                forms.add(m.start())
     close()
+    _judge_wrappers(out, forms)
     return out
 
 

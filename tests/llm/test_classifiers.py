@@ -120,6 +120,17 @@ def test_main_text(spark):
     assert [b.kind for b in blocks("<div id='top-menu'>a</div><p>b")] == ["aside", "box"]
 
 
+def test_articles_inside_forms_and_menus_survive(spark):
+    # Made-up pages: the whole body in a form, menus and other elements without an end, and a short text in a form.
+    body = PAGE.replace("<form><p>Your name</p></form>", "").replace("Some  text", "Some  text that goes on for quite a few more words than a menu has")
+    text = TEXT.replace("Some text", "Some text that goes on for quite a few more words than a menu has")
+    whole = body.replace("<body>", "<body><form action=/>").replace("</body>", "</form></body>")
+    pages = [whole, *(body.replace("<article>", f"<{tag}><article>") for tag in ("dialog", "object", "select", "svg")), body.replace("</nav>", ""), "<form><p>Short text</p></form>"]
+    table = spark.createDataFrame([(p,) for p in pages], "html string")
+    got = [r[0] for r in table.select(extract_main_text(learn_weights(table))("html")).collect()]
+    assert got[:5] == [text] * 5 and got[5].endswith(text) and got[6] == "Short text"
+
+
 def test_main_text_of_stored_pages(spark, small_dir):
     texts = queries.page_texts(spark, small_dir).collect()
     pages = {r.page_id: r.html for r in spark.read.parquet(os.path.join(small_dir, "pages.parquet")).collect()}
