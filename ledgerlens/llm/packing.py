@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.texts import limit_batches, settle
-from ledgerlens.llm.tokens import TokenTable, token_ids
+from ledgerlens.llm.tokens import token_ids, token_table
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -176,7 +176,7 @@ def document_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int)
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        end, table = np.array([end_id], "<u4").tobytes(), TokenTable(tokenizer)
+        end, table = np.array([end_id], "<u4").tobytes(), token_table(tokenizer)
         for batch in batches:
             doc_ids = batch.column(0)
             for first, ids, limits in token_ids(batch.column(1), table):

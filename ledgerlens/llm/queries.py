@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.alignment import align_tokenizers
 from ledgerlens.llm.chats import format_chats, linear_replies, read_turns, unescape
 from ledgerlens.llm.decontamination import find_benchmark_passages
 from ledgerlens.llm.languages import identified, train_language_model
 from ledgerlens.llm.main_text import extract_main_text, learn_weights
+from ledgerlens.llm.mixing import mix_sources, words_taken
 from ledgerlens.llm.near_duplicates import near_duplicate_groups
 from ledgerlens.llm.packing import pack_documents
 from ledgerlens.llm.token_files import read_token_files, write_token_files
@@ -16,6 +18,7 @@ from ledgerlens.llm.tokens import tokenizer_file
 from ledgerlens.llm.top_k import nearest_by_product
 from ledgerlens.llm.toxicity import THRESHOLD, score_toxicity, train_toxicity_model
 from ledgerlens.llm.texts import settle
+from ledgerlens.llm.whitening import whiten
 from ledgerlens.sources.store import run_location
 from ledgerlens.sources.tables import read_table
 
@@ -106,3 +109,18 @@ def token_file_index(spark: SparkSession, source_dir: str) -> DataFrame:
 def duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fingerprints of all documents and the near-duplicate groups they form."""
     return near_duplicate_groups(read_table(spark, source_dir, "documents"))
+
+
+def tokenizer_alignment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer overlap in all documents."""
+    return align_tokenizers(read_table(spark, source_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def whitened_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All embeddings on the eight components with the highest variance, whitened."""
+    return whiten(read_table(spark, source_dir, "embeddings"))
+
+
+def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of every document a mix of all sources by weight takes."""
+    return words_taken(mix_sources(read_table(spark, source_dir, "documents")))

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.texts import limit_batches
-from ledgerlens.llm.tokens import TokenTable, token_ids
+from ledgerlens.llm.tokens import token_ids, token_table
 
 MAGIC = b"PFOR1\0\0\0"
 BLOCK = 1024
@@ -112,7 +112,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
-        part, files, held, table = TaskContext.get().partitionId(), 0, [], TokenTable(tokenizer)
+        part, files, held, table = TaskContext.get().partitionId(), 0, [], token_table(tokenizer)
 
         def flush() -> pa.RecordBatch:
             nonlocal files

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from ledgerlens.llm.packing import pack_documents, packing_plan
 from ledgerlens.llm.texts import settle
 from ledgerlens.llm.token_files import BLOCK, decode_file, encode_file, read_token_files, write_token_files
-from ledgerlens.llm.tokens import TokenTable, token_ids, tokenizer_file
+from ledgerlens.llm.tokens import token_ids, token_table, tokenizer_file
 
 # Made-up texts: nulls, repeated rows, white space of every kind, a control string, and one far longer than a sequence.
 TEXTS = [None, "", " ", "the cat  sat\n\n on", "the cat  sat\n\n on", "é  x  y　\tz", "<|endoftext|> 12's", "a\x1c b\x85 c", "word " * 300, "x"]
@@ -31,7 +31,7 @@ def reference(name):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_ids_equal_those_of_whole_texts(name):
     encode = reference(name)
-    parts = [[a, *np.split(ids, limits[1:-1])] for a, ids, limits in token_ids(pa.array(TEXTS), TokenTable(tokenizer_file(name)))]
+    parts = [[a, *np.split(ids, limits[1:-1])] for a, ids, limits in token_ids(pa.array(TEXTS), token_table(tokenizer_file(name)))]
     assert [x.tolist() for part in parts for x in part[1:]] == [encode(t) for t in TEXTS]
 
 
