@@ -72,27 +72,47 @@ def vocabulary(path: str) -> Vocabulary:
     return Vocabulary.of([tokens.get(i, b"") for i in range(max(tokens) + 1)])
 
 
-def align_window(a: list[int], a_widths: list[int], b: list[int], b_widths: list[int]) -> tuple[list[tuple[int, int]], list[str]]:
-    """Pairs of overlapping tokens, and the groups between shared ends as ``a1,a2|b1``, of ids with their numbers of bytes."""
-    links, groups = [], []
-    i = j = from_i = from_j = 0
-    a_end, b_end = a_widths[0], b_widths[0]
-    while True:
-        links.append((a[i], b[j]))
-        if a_end < b_end:
-            i += 1
-            a_end += a_widths[i]
-        elif b_end < a_end:
-            j += 1
-            b_end += b_widths[j]
-        else:
-            i, j = i + 1, j + 1
-            groups.append(f"{','.join(map(str, a[from_i:i]))}|{','.join(map(str, b[from_j:j]))}")
-            if i == len(a):
-                return links, groups
-            from_i, from_j = i, j
-            a_end += a_widths[i]
-            b_end += b_widths[j]
+class Windows(NamedTuple):
+    """Alignments of windows, end to end, each with the number that every window has.
+
+    ``links`` are pairs of overlapping tokens as ``a << 32 | b``; ``text``
+    lists the ids of each group between shared ends as ``a1,a2|b1;``.
+    """
+
+    links: np.ndarray
+    n_links: np.ndarray
+    text: np.ndarray
+    n_text: np.ndarray
+    n_groups: np.ndarray
+
+
+@lru_cache(maxsize=1)
+def _numerals(count: int) -> Vocabulary:
+    return Vocabulary.of([b"%d," % i for i in range(count)])
+
+
+def align_windows(a: np.ndarray, a_width: np.ndarray, a_count: np.ndarray, b: np.ndarray, b_width: np.ndarray, b_count: np.ndarray) -> Windows:
+    """Align windows given by their ids end to end, the ids' numbers of bytes, and each window's number of ids."""
+    a_end, b_end = np.cumsum(a_width), np.cumsum(b_width)
+    window_end = a_end[np.cumsum(a_count) - 1]
+
+    def per_window(ends: np.ndarray) -> np.ndarray:
+        return np.diff(np.searchsorted(ends, window_end, "right"), prepend=0)
+
+    ends = np.union1d(a_end, b_end)
+    links = a[np.searchsorted(a_end, ends)].astype(np.int64) << 32 | b[np.searchsorted(b_end, ends)]
+    shared = np.intersect1d(a_end, b_end, assume_unique=True)
+    # A group's ids of the first side stand before those of the second.
+    a_until, b_until = (np.append(0, np.searchsorted(x, shared, "right")) for x in (a_end, b_end))
+    a_group, b_group = np.searchsorted(shared, a_end), np.searchsorted(shared, b_end)
+    a_place, b_place = np.arange(len(a)) + b_until[a_group], np.arange(len(b)) + a_until[b_group + 1]
+    ids, mark = np.zeros(len(a) + len(b), np.int64), np.full(len(a) + len(b), ord(","), np.uint8)
+    ids[a_place], ids[b_place] = a, b
+    mark[a_place[a_until[1:] - 1]], mark[b_place[b_until[1:] - 1]] = ord("|"), ord(";")
+    numerals = _numerals(1 << int(ids.max()).bit_length())
+    text, text_end = numerals.text(ids), np.cumsum(numerals.width[ids])
+    text[text_end - 1] = mark
+    return Windows(links, per_window(ends), text, np.diff(text_end[np.cumsum(a_count + b_count) - 1], prepend=0), per_window(shared))
 
 
 class Aligner:
@@ -161,19 +181,15 @@ class Aligner:
             yield *n, int(n_groups[e] - n_groups[s]), len(own), digest, pairs, times
 
     def _add(self, h: np.ndarray, rows: np.ndarray, ids: tuple, widths: list, cuts: tuple) -> np.ndarray:
-        links, groups = [], []
-        for row in rows.tolist():
-            sides = []
-            for k in range(2):
-                own = slice(cuts[k][row], cuts[k][row + 1])
-                sides += [ids[k][own].tolist(), widths[k][own].tolist()]
-            window_links, window_groups = align_window(*sides)
-            links.append([x << 32 | y for x, y in window_links])
-            groups.append(window_groups)
-        text = [f"{';'.join(g)};".encode() for g in groups]
-        self._links.add(np.array([len(x) for x in links]), np.array([x for own in links for x in own], np.int64))
-        self._groups.add(np.array([len(x) for x in text]), np.frombuffer(b"".join(text), np.uint8))
-        new = self._n_groups.add(np.ones(len(rows), np.int64), np.array([len(g) for g in groups], np.int32))
+        sides = []
+        for own, width, cut in zip(ids, widths, cuts):
+            count = np.diff(cut)[rows]
+            at = np.arange(count.sum()) + np.repeat(cut[rows] - np.cumsum(count) + count, count)
+            sides += [own[at], width[at], count]
+        found = align_windows(*sides)
+        self._links.add(found.n_links, found.links)
+        self._groups.add(found.n_text, found.text)
+        new = self._n_groups.add(np.ones(len(rows), np.int64), found.n_groups)
         self._index.add(h, new)
         return new
 

@@ -14,6 +14,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from math import log
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,7 +23,8 @@ from pyspark.sql import types as T
 
 from ledgerlens.llm.texts import limit_batches, picked_texts
 
-TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>?|[^<]+|<", re.S)
+#: A quote opens a value only behind an equals sign, as in browsers.
+TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+(?:\"[^\"]*\"|'[^']*')?+)*+)>?|[^<]+|<", re.S)
 NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 #: Elements whose content is never text of the page. Without an end tag, the first kind reaches to the page's end and the second is empty.
 RAW = frozenset("script style noscript template title textarea iframe".split())
@@ -38,9 +40,11 @@ EMPTY = frozenset("area base br col embed hr img input link meta param source tr
 OPEN_ENDED = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}}
 #: Words in names of boxes that don't belong to an article.
 ASIDE = frozenset(
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer footer header masthead"
-    " menu nav navigation navbar newsletter notice popup promo related respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
+    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer footer masthead"
+    " navbar newsletter notice popup promo respond sidebar sponsored subscribe toolbar".split()
 )
+#: Words in names of boxes that are beside the article on most pages, and name a part of it on some. Such a box is judged like ``WRAPPERS``.
+UNSURE = frozenset("header menu nav navigation related share sharing social sponsor widget".split())
 BOXES = frozenset("article aside div footer header main section ul ol table body".split())
 ARTICLE = ("article", "main")
 
@@ -50,14 +54,31 @@ class Block:
 
     __slots__ = ("text", "tags", "kind", "inside", "wrappers")
 
-    def __init__(self, text: str, tags: list[str], kind: str, inside: bool, wrappers: list[int]):
+    def __init__(self, text: str, tags: list[str], kind: str, inside: bool, wrappers: tuple[int, ...]):
         self.text, self.tags, self.kind, self.inside, self.wrappers = text, tags, kind, inside, wrappers
 
 
 def _kind(tag: str, attributes: str) -> str:
-    """Name of a box: its tag, or ``aside`` if its tag or names say that it is beside the article."""
+    """What a box's tag and names say of it: ``aside``, ``unsure``, ``header``, or just ``box``."""
     names = {w for m in NAMES.finditer(attributes) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
-    return "aside" if tag in ("aside", "footer") or names & ASIDE else "header" if tag == "header" else "box"
+    if tag in ("aside", "footer") or names & ASIDE:
+        return "aside"
+    return "unsure" if names & UNSURE else "header" if tag == "header" else "box"
+
+
+class Open(NamedTuple):
+    """An open element, with what it and those around it make of the text inside."""
+
+    tag: str
+    kind: str = "box"
+    inside: bool = False
+    wrappers: tuple[int, ...] = ()
+
+    def child(self, tag: str, attributes: str, start: int) -> Open:
+        kind = _kind(tag, attributes) if tag in BOXES else "box"
+        wraps = kind == "unsure" or tag in WRAPPERS
+        kind = "aside" if "aside" in (kind, self.kind) else "header" if "header" in (kind, self.kind) else "box"
+        return Open(tag, kind, self.inside or tag in ARTICLE, (*self.wrappers, start) if wraps else self.wrappers)
 
 
 def _judge_wrappers(found: list[Block], forms: set[int]) -> None:
@@ -79,7 +100,8 @@ def _judge_wrappers(found: list[Block], forms: set[int]) -> None:
 def blocks(page: str) -> list[Block]:
     """The blocks of a page in order. Text in ``SKIPPED`` elements is left out; character references are decoded once."""
     out: list[Block] = []
-    stack: list[tuple[str, str, int]] = []
+    stack = [Open("")]
+    opened: Counter = Counter()
     words: list[str] = []
     tags: list[str] = []
     forms: set[int] = set()
@@ -88,9 +110,8 @@ def blocks(page: str) -> list[Block]:
     def close() -> None:
         nonlocal tags
         if text := " ".join(html.unescape("".join(words)).split()):
-            kinds = [k for _, k, _ in stack]
-            kind = "aside" if "aside" in kinds else "header" if "header" in kinds else "box"
-            out.append(Block(text, tags, kind, any(t in ARTICLE for t, _, _ in stack), [start for t, _, start in stack if t in WRAPPERS]))
+            _, kind, inside, wrappers = stack[-1]
+            out.append(Block(text, tags, kind, inside, wrappers))
             tags = []
         words.clear()
 
@@ -117,13 +138,15 @@ def blocks(page: str) -> list[Block]:
         close()
         tags.append(m[1] + tag)
         if m[1]:
-            if tag in (t for t, _, _ in stack):
-                while stack.pop()[0] != tag:
-                    pass
+            ended = ""
+            while opened[tag] and ended != tag:
+                ended = stack.pop().tag
+                opened[ended] -= 1
         elif tag not in EMPTY:
-            if stack and stack[-1][0] in OPEN_ENDED.get(tag, ()):
-                stack.pop()
-            stack.append((tag, _kind(tag, m[3]) if tag in BOXES else "box", m.start()))
+            if stack[-1].tag in OPEN_ENDED.get(tag, ()):
+                opened[stack.pop().tag] -= 1
+            stack.append(stack[-1].child(tag, m[3], m.start()))
+            opened[tag] += 1
             if tag == "form":
                 forms.add(m.start())
     close()

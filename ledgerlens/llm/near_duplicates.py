@@ -48,14 +48,15 @@ def simhash(text: str | None, shingle: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (a long) of every row."""
+    """``doc_id``, ``fingerprint`` (a long) and ``text_hash`` of every row."""
 
     @F.arrow_udf(T.LongType())
     def of(texts: pa.Array) -> pa.Array:
         return pa.array(np.array([simhash(t.as_py(), shingle) for t in texts], np.uint64).view(np.int64))
 
     limit_batches(docs.sparkSession)
-    return docs.select("doc_id", of(F.col("text").cast("string")).alias("fingerprint"))
+    text = F.col("text").cast("string")
+    return docs.select("doc_id", of(text).alias("fingerprint"), F.xxhash64(text).alias("text_hash"))
 
 
 @lru_cache(maxsize=1)
@@ -144,6 +145,14 @@ def components(edges: DataFrame) -> DataFrame:
         edges = large.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b")).union(least)
 
 
+def _rooted(marked: DataFrame) -> DataFrame:
+    """Per ``fingerprint`` the ``root`` of its group, its smallest ``doc_id`` as ``first``, and its first row as ``pick``."""
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
+    prints = settle(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.min(row).alias("pick")))
+    roots = components(close_pairs(prints.select("fingerprint"))).withColumnRenamed("node", "fingerprint")
+    return settle(prints.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint")))
+
+
 def near_duplicate_groups(docs: DataFrame, shingle: int = 3) -> DataFrame:
     """``doc_id``, ``fingerprint`` (16 hexadecimal digits) and ``component_id`` for every row of ``docs``.
 
@@ -153,9 +162,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3) -> DataFrame:
     like any others. Repeated rows stay repeated. Other columns are ignored.
     """
     marked = settle(fingerprints(docs, shingle))
-    prints = settle(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first")))
-    roots = components(close_pairs(prints.select("fingerprint"))).withColumnRenamed("node", "fingerprint")
-    rooted = settle(prints.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint")))
+    rooted = _rooted(marked)
     smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     named = rooted.join(smallest, "root").select("fingerprint", "component_id")
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
@@ -163,10 +170,13 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3) -> DataFrame:
 
 
 def one_per_group(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """The row with the smallest ``doc_id`` of each near-duplicate group, with all columns of ``docs``.
+    """One row of each near-duplicate group, with all columns of ``docs``: the one with the smallest ``doc_id``.
 
-    Rows with the same ``doc_id`` are one document, and so are rows without one.
+    A NULL id comes last. Different texts that share an id, or have none, are
+    documents of their own; of rows equal in id and text one stays.
     """
-    groups = near_duplicate_groups(docs, shingle)
-    keep = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(keep, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi").dropDuplicates(["doc_id"])
+    picks = _rooted(fingerprints(docs, shingle)).groupBy("root").agg(F.min("pick").alias("pick"))
+    keep = picks.select(F.col("pick.doc_id").alias("_kept"), F.col("pick.text_hash").alias("_kept_text"))
+    hashed = docs.withColumn("_text_hash", F.xxhash64(F.col("text").cast("string")))
+    same = F.col("doc_id").eqNullSafe(F.col("_kept")) & (F.col("_text_hash") == F.col("_kept_text"))
+    return hashed.join(keep, same, "left_semi").dropDuplicates(["doc_id", "_text_hash"]).drop("_text_hash")

@@ -141,7 +141,7 @@ class Packer:
 
 
 def packing_plan(
-    counts: dict[int, int], capacity: int, sizes: int = 64, small: tuple[float, ...] = (0.125, 0.3, 1.0)
+    counts: dict[int, int], capacity: int, sizes: int = 64, small: tuple[float, ...] = (0.125, 0.3)
 ) -> list[Run]:
     """Places for ``counts[length]`` pieces of each length up to ``capacity``, in as few sequences as it can.
 

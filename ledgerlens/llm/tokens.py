@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import gc
 import os
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ _WIDE_SPACE = np.array(
     [int.from_bytes(chr(c).encode(), "big") for c in (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)]
 )
 _SLOT_BITS = 19
-_MOST_PIECES = 350_000
+_MOST_PIECES = 500_000
 _AT_ONCE = 4096
 
 
@@ -152,7 +153,25 @@ def token_table(path: str) -> TokenTable:
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
-    return TokenTable(_piece_starts, lambda pieces: [x.ids for x in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)])
+    return TokenTable(_piece_starts, lambda pieces: _encoded(tokenizer, pieces))
+
+
+def _encoded(tokenizer: Tokenizer, pieces: list[str], run: int = 64) -> list[list[int]]:
+    """The ids of each piece. Pieces from a space to a visible end are encoded in runs, as one call for each takes up to twice as long."""
+    inner = [i for i, p in enumerate(pieces) if p[0] == " " and not p[-1].isspace()]
+    out: list[list[int]] = [[]] * len(pieces)
+    runs = [inner[k : k + run] for k in range(0, len(inner), run)]
+    texts = ["".join([pieces[i] for i in own]) for own in runs]
+    for own, found in zip(runs, tokenizer.encode_batch(texts, add_special_tokens=False)):
+        ids, ends = found.ids, accumulate(len(pieces[i]) for i in own)
+        starts, at = [start for start, _ in found.offsets], 0
+        for i, end in zip(own, ends):
+            before, at = at, bisect_left(starts, end, at)
+            out[i] = ids[before:at]
+    others = sorted({*range(len(pieces))}.difference(inner))
+    for i, found in zip(others, tokenizer.encode_batch_fast([pieces[i] for i in others], add_special_tokens=False)):
+        out[i] = found.ids
+    return out
 
 
 def _space_starts(part: Slice) -> np.ndarray:

@@ -2,6 +2,7 @@
 
 import math
 import os
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm import queries
 from ledgerlens.llm.languages import LanguageModel, identified, identify, ngrams, train_language_model
-from ledgerlens.llm.main_text import blocks, extract_main_text, learn_weights
+from ledgerlens.llm.main_text import RegionWeights, blocks, extract_main_text, learn_weights
 from ledgerlens.llm.toxicity import score_toxicity, train_toxicity_model
 
 from tests.conftest import data_dir
@@ -137,3 +138,21 @@ def test_main_text_of_stored_pages(spark, small_dir):
     assert len(texts) == len(pages)
     for r in texts:
         assert r.text == "\n".join(b.text for b in blocks(pages[r.page_id]) if b.inside) and r.n_chars == len(r.text)
+
+
+# Made-up pages whose markup is careless, or whose boxes have names that also occur beside articles.
+LINE = "One sentence of the article that runs on for more than ten words in a row."
+CARELESS = {
+    f'<p class="x"">{LINE}</p><p>He said "no"</p>': f'{LINE}\nHe said "no"',
+    f"<p title=it's>{LINE}</p>": LINE,
+    f'<p title = "a > b">{LINE}</p>': LINE,
+    f'<article><p>{LINE}</p><section class="related-research"><p>{LINE}</p></section><p>{LINE}</p></article>': f"{LINE}\n{LINE}\n{LINE}",
+    f'<div class="share-price"><p>{LINE}</p></div><p>{LINE}</p>': f"{LINE}\n{LINE}",
+    f'<article><p>{LINE}</p><div class="share"><p>Post</p><p>Mail</p></div><p>{LINE}</p></article>': f"{LINE}\n{LINE}",
+    f"{'<div>' * 100_000}<p>{LINE}</p>{'</b></x>' * 1000}": LINE,
+}
+
+
+def test_articles_survive_careless_pages():
+    weights = RegionWeights(Counter(), Counter())
+    assert [weights.main_text(page) for page in CARELESS] == list(CARELESS.values())

@@ -145,3 +145,11 @@ def test_top_products_equal_brute_force(spark):
         want |= {(q, r + 1, i, -s) for r, (s, i) in enumerate(scores)}
     assert {tuple(r) for r in got if r.query_id != 40} == want
     assert nearest_by_product(vectors.where("false"), F.col("vec_id") % 20 == 0).count() == 0
+
+
+def test_documents_without_an_id_of_their_own_are_kept(spark):
+    # Made-up documents: different texts without an id or under one id, and copies with and without one.
+    rows = [(None, "one two three four"), (None, "five six seven"), (None, "five six seven"), (4, "eight nine ten"), (4, "red green blue"), (9, "red green blue"), (None, "red green blue")]
+    docs = spark.createDataFrame([(*r, "clash") for r in rows], "doc_id long, text string, pick string")
+    kept = [(r.doc_id, r.text) for r in one_per_group(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(None, "one two three four"), (None, "five six seven"), (4, "eight nine ten"), (4, "red green blue")], key=str)
