@@ -150,7 +150,8 @@ def mix_sources(
     start = F.greatest(F.col("block") * block - F.col("row"), F.lit(0))
     end = F.least((F.col("block") + 1) * block - F.col("row"), F.col("size"))
     parts = cut.select("number", "block", "source", "doc_id", "row", start.alias("start"), (end - start).alias("length"))
-    pieces = draws.join(parts, ["number", "block"]).select("shard", "source", "draw", "doc_id", "row", "start", "length")
+    # Spark can't tell how many draws there will be, and would broadcast them.
+    pieces = draws.hint("merge").join(parts, ["number", "block"]).select("shard", "source", "draw", "doc_id", "row", "start", "length")
     return Mix(documents.select("doc_id", "source", "size", F.col("first").alias("row"), "source_size", "target"), pieces)
 
 
