@@ -10,12 +10,14 @@ the stored table read back, which cuts lineage for whatever follows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.operators.typing import Checked
-from ledgerlens.plans import acceptance, analysis, detail, model, raw_audits, raw_series, rebuild, reports, staged_audits, suites
+from ledgerlens.plans import acceptance, analysis, detail, model, raw_audits, raw_series, rebuild, reports, staged_audits, source_checks, star, suites
 from ledgerlens.sources import export
 from ledgerlens.plans.pipeline import BankingModel
-from ledgerlens.sources.store import read_stored, run_location, store_table
+from ledgerlens.sources.sheet_tables import load_sheet_tables as load_ranges
+from ledgerlens.sources.store import read_stored, run_location, store_table, store_together
 from ledgerlens.sources.tables import RawTables
 
 
@@ -487,9 +489,10 @@ def rebuild_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Store and return the calendar dimension of the model's span."""
-    path = f"{run_location(spark, 'dim_date')}/dim_date"
-    store_table(spark, model.dim_date(spark), path)
+    """Store and return the calendar of the model's span; staged bank dates that it lacks are stored beside it."""
+    m, path = _model(spark, source_dir), f"{run_location(spark, 'dim_date')}/dim_date"
+    lacking = model.dates_without_calendar(m.dim_date, {n: getattr(m, n).rows for n in ("stage_bank_monthly", "stage_bank_quarterly")})
+    store_table(spark, m.dim_date, path, quarantine=lacking)
     return read_stored(spark, path)
 
 
@@ -498,3 +501,69 @@ def typed_export(spark: SparkSession, source_dir: str) -> DataFrame:
     path = f"{run_location(spark, 'typed_export')}/fact_macro_monthly"
     store_table(spark, export.typed_export(_model(spark, source_dir).fact_macro_monthly.rows), path)
     return read_stored(spark, path)
+
+
+#: The detail sheets' series and quarters: the row of series IDs, and all rows below it.
+DETAIL_RANGES = {"Data1": "A10:IQ322", "Data2": "A10:EQ322"}
+
+
+def load_sheet_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store every detail sheet as a text table with its own series IDs as columns, and describe the tables."""
+    rows, folder = RawTables(spark, source_dir).sheet_rows(), run_location(spark, "sheet_tables")
+    return load_ranges(rows, DETAIL_RANGES, folder, {detail.HEADER_LABEL: "period_raw"})
+
+
+def build_fact_price_detail(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the price-detail fact with its series dimension, both or neither, and return the fact."""
+    raw, path = RawTables(spark, source_dir), f"{run_location(spark, 'price_detail')}/star"
+    fact = detail.fact_price_detail(detail.stage_price_detail(raw.sheet_rows(), raw.series_register()).rows)
+    tables = {"dim_series": detail.dim_series(raw.series_register()), "fact_price_detail": fact.rows}
+    store_together(spark, tables, path, quarantines={"fact_price_detail": fact.quarantine})
+    return read_stored(spark, f"{path}/fact_price_detail")
+
+
+def price_contribution_leaders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten series that contributed most to the total index, per workbook and quarter."""
+    return detail.price_contribution_leaders(RawTables(spark, source_dir).sheet_rows())
+
+
+def price_detail_acceptance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accept the staged price detail."""
+    raw = RawTables(spark, source_dir)
+    return suites.price_detail_acceptance(detail.stage_price_detail(raw.sheet_rows(), raw.series_register()).rows, raw.series_register())
+
+
+def date_dimension_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accept the model's calendar."""
+    return suites.date_dimension_audit(_model(spark, source_dir).dim_date)
+
+
+def fact_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reconcile the quarterly bank fact and both macro facts with the staged rows they come from."""
+    m = _model(spark, source_dir)
+    months, quarters = (f.rows.select("report_date").distinct() for f in (m.fact_bank_monthly, m.fact_bank_quarterly))
+    monthly = months.join(m.stage_rates_monthly.rows, "report_date", "left").join(m.stage_cpi_monthly.rows, "report_date", "left")
+    means = staged_audits.quarterly_rate_means(m.stage_rates_monthly.rows)
+    quarterly = quarters.join(means, "report_date", "left").join(m.stage_cpi_quarterly.rows, "report_date", "left")
+    expected = {"fact_bank_quarterly": m.stage_bank_quarterly.rows, "fact_macro_monthly": monthly, "fact_macro_quarterly": quarterly}
+    return suites.fact_reconciliation({n: (df.select(*getattr(m, n).row_cols), getattr(m, n)) for n, df in expected.items()})
+
+
+def measure_source_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Check the rate, price and capital measures against their source cells."""
+    return source_checks.measure_source_check(_model(spark, source_dir))
+
+
+def star_selection(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many rows of every fact one selection reaches: the quarter ends since 2024 of domestic banks."""
+    path = f"{run_location(spark, 'star')}/star"
+    star.store_star(_model(spark, source_dir), path)
+    dates = F.col("is_quarter_end") & (F.col("calendar_year") >= 2024)
+    return star.selection_coverage(star.selected_facts(spark, path, dates, F.col("sector").isin("Major bank", "Other domestic bank")))
+
+
+def preview_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Five rows of the raw monthly panel, exactly as stored."""
+    names = {"period": "period_raw", "abn": "abn_raw", "institution_name": "institution_name"}
+    names |= {"total_residents_loans_and_finance_leases": "loans_raw", "total_residents_deposits": "deposits_raw"}
+    return RawTables(spark, source_dir).madis_raw().select(*[F.col(c).alias(n) for c, n in names.items()]).limit(5)

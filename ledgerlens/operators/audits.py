@@ -162,3 +162,13 @@ def expectation_report(actual: DataFrame, expected: DataFrame, checks: list[str]
         "expected_count",
         pass_fail(F.col("actual_count") == F.col("expected_count")).alias("status"),
     )
+
+
+def judged(one_row: DataFrame, expected: dict[str, Column | int]) -> DataFrame:
+    """PASS/FAIL rows from one row of counts: each named column against its expected count, which may use other columns."""
+    checks = [
+        F.struct(F.lit(name).alias("check_name"), F.col(name).cast("bigint").alias("actual_count"), (F.lit(n) if isinstance(n, int) else n).cast("bigint").alias("expected_count"))
+        for name, n in expected.items()
+    ]
+    rows = one_row.select(F.inline(F.array(*checks)))
+    return rows.withColumn("status", pass_fail(F.col("actual_count") == F.col("expected_count")))

@@ -22,3 +22,23 @@ def top_n_per_group(
     survivors = df.withColumn("_bucket", bucket).withColumn("_rank", F.row_number().over(local)).where(F.col("_rank") <= n)
     final = Window.partitionBy(*group).orderBy(*order)
     return survivors.withColumn("_rank", F.row_number().over(final)).where(F.col("_rank") <= n).drop("_bucket", "_rank")
+
+
+def top_values_per_group(df: DataFrame, group: list[str], value: str, n: int, rank_col: str = "rank", buckets: int = 64) -> DataFrame:
+    """The rows of each group with fewer than ``n`` rows of a larger ``value``; ties share a rank and all stay.
+
+    Rows are first counted by value, so that a group of any size, or a tie of
+    any length, is ranked by its distinct values. Those are ranked in two
+    rounds, as in :func:`top_n_per_group`, and joined back. NULL values and
+    groups take no part.
+    """
+    counts = df.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count(F.lit(1)).alias("_rows"))
+    bucket = F.pmod(F.hash(value), F.lit(buckets))
+
+    def larger(*by) -> Column:
+        """Rows of the window with a larger value."""
+        return F.sum("_rows").over(Window.partitionBy(*by).orderBy(F.desc(value)).rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("_rows")
+
+    survivors = counts.withColumn("_bucket", bucket).withColumn("_larger", larger(*group, "_bucket")).where(F.col("_larger") < n)
+    ranked = survivors.withColumn(rank_col, (larger(*group) + 1).cast("int")).where(F.col(rank_col) <= n)
+    return df.join(ranked.select(*group, value, rank_col), [*group, value])

@@ -78,3 +78,17 @@ def keyed_reconcile(a: DataFrame, b: DataFrame, key: str, values: list[str]) ->
         F.count_if(F.col("_a").isNull()).alias("only_in_b"),
         *[F.count_if(m).alias(f"{v}_mismatches") for v, m in mismatch.items()],
     )
+
+
+def cell_changes(old: DataFrame, new: DataFrame, key: list[str], columns: list[str]) -> DataFrame:
+    """One row for every cell that differs between two versions of a table with unique keys.
+
+    ``key``, ``column_name``, ``change_type``, ``old_value`` and ``new_value``. A
+    key of one side only is ``added`` or ``withdrawn``, with NULL on the other
+    side; cells of a key on both sides are ``revised``.
+    """
+    sides = [df.select(*key, F.struct(*columns).alias(side)) for df, side in ((old, "_old"), (new, "_new"))]
+    kind = F.when(F.col("_old").isNull(), "added").when(F.col("_new").isNull(), "withdrawn").otherwise("revised")
+    cells = [F.struct(F.lit(c).alias("column_name"), kind.alias("change_type"), F.col(f"_old.{c}").alias("old_value"), F.col(f"_new.{c}").alias("new_value")) for c in columns]
+    found = sides[0].join(sides[1], key, "full").select(*key, F.inline(F.array(*cells)))
+    return found.where(~F.col("old_value").eqNullSafe(F.col("new_value")))

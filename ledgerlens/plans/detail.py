@@ -15,8 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import quarter_end, quarter_index, serial_to_date
-from ledgerlens.functions.text import CELL_WHITESPACE, is_missing, is_number_text, strip_cell
+from ledgerlens.functions.text import CELL_WHITESPACE, is_missing, is_number_text, parse_decimal, strip_cell
 from ledgerlens.operators.audits import counts_long
+from ledgerlens.operators.availability import within_ranges
+from ledgerlens.operators.constraints import enforce_constraints
+from ledgerlens.operators.ranking import top_values_per_group
 from ledgerlens.operators.typing import Checked, decimal_field, serial_field, type_fields
 
 HEADER_LABEL = "Series ID"
@@ -199,8 +202,8 @@ def _description_field(desc: Column, n: int) -> Column:
     return strip_cell(F.try_element_at(F.split(desc, ";"), F.lit(n)), CELL_WHITESPACE)
 
 
-def detail_series_catalog(sheet_rows: DataFrame) -> DataFrame:
-    """Series catalog from the metadata rows: metric, category, region and unit per series."""
+def _catalog(sheet_rows: DataFrame) -> DataFrame:
+    """:func:`detail_series_catalog` with each series' ``position`` in its sheet."""
     h = headers(sheet_rows)
     desc = (
         sheet_rows.where(F.col("row_number") == 1)
@@ -229,6 +232,58 @@ def detail_series_catalog(sheet_rows: DataFrame) -> DataFrame:
         _description_field(d, 2).alias("category_name"),
         _description_field(d, 3).alias("region"),
         F.col("_c.u").alias("unit"),
+        (F.col("_pos") + 1).alias("position"),
+    )
+
+
+def detail_series_catalog(sheet_rows: DataFrame) -> DataFrame:
+    """Series catalog from the metadata rows: metric, category, region and unit per series."""
+    return _catalog(sheet_rows).drop("position")
+
+
+CONTRIBUTION = "Contribution to Total CPI"
+
+
+def price_contribution_leaders(sheet_rows: DataFrame, n: int = 10) -> DataFrame:
+    """The series with the ``n`` highest contributions to the total index, per workbook and quarter.
+
+    Ties share a rank and all stay. Contributions are published values and are
+    not added up, as categories overlap. A repeated sheet row counts once.
+    """
+    place = ["workbook", "sheet_name", "position"]
+    series = _catalog(sheet_rows).where(F.col("metric") == CONTRIBUTION).select(*place, "category_name", "region")
+    cells = detail_cells(sheet_rows).join(series, place).dropDuplicates([*place, "row_number"])
+    value, date = parse_decimal("raw_value", 18, 6), quarter_end(serial_to_date(strip_cell("period_raw")))
+    read = cells.withColumns({"contribution": value, "report_date": date}).where("contribution IS NOT NULL AND report_date IS NOT NULL")
+    top = top_values_per_group(read, ["workbook", "report_date"], "contribution", n)
+    return top.select("workbook", "report_date", "rank", "sheet_name", "series_id", "category_name", "region", "contribution")
+
+
+def fact_price_detail(staged: DataFrame) -> Checked:
+    """The price-detail fact: one value per series and quarter, NULL where none was available.
+
+    Rows without a date, or of an unregistered series, and all rows of a
+    repeated series and quarter are rejected.
+    """
+    registered = F.col("category_name").isNotNull() & F.col("metric").isNotNull() & F.col("unit").isNotNull()
+    checks = {"null_key": F.col("report_date").isNotNull(), "unregistered_series": registered}
+    return enforce_constraints(staged, ["series_id", "report_date"], [], checks).with_rows("series_id", "report_date", "metric_value")
+
+
+def dim_series(series_register: DataFrame) -> DataFrame:
+    """The series dimension of the price-detail fact."""
+    return series_register.select("series_id", "category_name", "metric", "unit", "source_sheet")
+
+
+def explode_register(groups: DataFrame, last: _dt.date = DETAIL_LAST_QUARTER) -> DataFrame:
+    """One expectation per series from groups that share one and list their ``series_ids``.
+
+    An ID listed twice gives two rows, a missing or empty list none.
+    """
+    shared = ["metric", "expected_start"]
+    return groups.select(
+        "workbook", "source_sheet", F.explode("series_ids").alias("series_id"), *shared,
+        F.lit(last).alias("expected_end"), "expected_numeric_count", F.size("series_ids").alias("group_size"),
     )
 
 
@@ -251,7 +306,8 @@ def series_register_audit(sheet_rows: DataFrame, series_register: DataFrame) ->
 
     Cells are joined to the register (a dimension of series) and reduced to
     one row per series; the per-series flags are then counted in one
-    aggregate over series, never over cells.
+    aggregate over series, never over cells. A cell is misplaced when it is
+    blank inside the series' date range, or filled (with any text) outside.
     """
     register = series_register.select(
         "workbook",
@@ -264,7 +320,9 @@ def series_register_audit(sheet_rows: DataFrame, series_register: DataFrame) ->
         F.lit(True).alias("_registered"),
     )
     keys = ["workbook", "sheet_name", "series_id"]
-    cells = _cell_flags(detail_cells(sheet_rows)).join(register, keys, "left")
+    available = register.select(*keys, "expected_start", F.lit(DETAIL_LAST_QUARTER).alias("expected_end"))
+    cells = within_ranges(_cell_flags(detail_cells(sheet_rows)), available, keys, "_quarter", "expected_start", "expected_end", "_expected")
+    cells = cells.join(register.select(*keys, "_r_metric"), keys, "left")
     numeric = F.col("_numeric") & F.col("_quarter").isNotNull()
     q = F.when(numeric, F.col("_quarter"))
     is_index = F.col("_r_metric") == F.lit("Index Numbers")
@@ -273,10 +331,7 @@ def series_register_audit(sheet_rows: DataFrame, series_register: DataFrame) ->
         F.count_if(numeric).alias("_numeric_cells"),
         F.min(q).alias("_first"),
         F.max(q).alias("_last"),
-        F.count_if(
-            (~numeric & (F.col("_quarter") >= F.col("expected_start")))
-            | (numeric & (F.col("_quarter") < F.col("expected_start")))
-        ).alias("_misplaced"),
+        F.count_if(F.col("_missing") == F.col("_expected")).alias("_misplaced"),
         F.count_if(numeric & is_index & (F.col("_value") <= 0)).alias("_not_positive"),
         F.count_if(numeric & ~F.coalesce(is_index, F.lit(False)) & (F.abs(F.col("_value")) > 100)).alias("_out_of_range"),
     )
@@ -289,8 +344,8 @@ def series_register_audit(sheet_rows: DataFrame, series_register: DataFrame) ->
     )
     both = F.coalesce(F.col("_in_sheets"), F.lit(False)) & F.coalesce(F.col("_registered"), F.lit(False))
     flags = {
-        "missing_series": F.col("_in_sheets") & F.col("_registered").isNull(),
-        "unexpected_series": F.col("_registered") & F.col("_in_sheets").isNull(),
+        "missing_series": F.col("_registered") & F.col("_in_sheets").isNull(),
+        "unexpected_series": F.col("_in_sheets") & F.col("_registered").isNull(),
         "misclassified": both
         & (~F.col("_r_metric").eqNullSafe(F.col("_d_metric")) | ~F.col("_r_category").eqNullSafe(F.col("_d_category"))),
         "wrong_row_count": F.col("_in_sheets") & (F.coalesce(F.col("_cells"), F.lit(0)) != DETAIL_QUARTERS),

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import is_month_end, is_quarter_end, quarter_end
+from ledgerlens.operators.combine import union_all
 from ledgerlens.operators.constraints import enforce_constraints
 from ledgerlens.operators.rollup import guarded_quarter_means
 from ledgerlens.operators.typing import Checked
@@ -31,27 +32,37 @@ FACT_MACRO_MONTHLY_COLUMNS = ["report_date", *C.RATE_SERIES, *C.CPI_MONTHLY_SERI
 FACT_MACRO_QUARTERLY_COLUMNS = ["report_date", *C.RATE_QUARTER_MEANS, *C.CPI_QUARTERLY_SERIES]
 
 
+def calendar_columns(d: Column) -> dict[str, Column]:
+    """The calendar's labels, sort keys and period ends of a date, by column name."""
+    return {
+        "calendar_year": F.year(d).cast("smallint"),
+        "quarter_number": F.quarter(d).cast("tinyint"),
+        "month_number": F.month(d).cast("tinyint"),
+        "month_name": F.date_format(d, "MMMM"),
+        "year_quarter": F.concat(F.year(d).cast("string"), F.lit(" Q"), F.quarter(d).cast("string")),
+        "year_quarter_sort": (F.year(d) * 10 + F.quarter(d)).cast("int"),
+        "year_month": F.date_format(d, "yyyy-MM"),
+        "year_month_sort": (F.year(d) * 100 + F.month(d)).cast("int"),
+        "month_end_date": F.last_day(d),
+        "quarter_end_date": quarter_end(d),
+        "is_month_end": is_month_end(d),
+        "is_quarter_end": is_quarter_end(d),
+    }
+
+
 def dim_date(spark: SparkSession, first: _dt.date = C.CALENDAR_FIRST, last: _dt.date = C.CALENDAR_LAST) -> DataFrame:
     """One row per day from ``first`` to ``last`` inclusive, with calendar labels and flags."""
     days = spark.range(1).select(
         F.explode(F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 1 DAY"))).alias("calendar_date")
     )
-    d = F.col("calendar_date")
-    return days.select(
-        d,
-        F.year(d).cast("smallint").alias("calendar_year"),
-        F.quarter(d).cast("tinyint").alias("quarter_number"),
-        F.month(d).cast("tinyint").alias("month_number"),
-        F.date_format(d, "MMMM").alias("month_name"),
-        F.concat_ws(" Q", F.year(d).cast("string"), F.quarter(d).cast("string")).alias("year_quarter"),
-        (F.year(d) * 10 + F.quarter(d)).cast("int").alias("year_quarter_sort"),
-        F.date_format(d, "yyyy-MM").alias("year_month"),
-        (F.year(d) * 100 + F.month(d)).cast("int").alias("year_month_sort"),
-        F.last_day(d).alias("month_end_date"),
-        quarter_end(d).alias("quarter_end_date"),
-        is_month_end(d).alias("is_month_end"),
-        is_quarter_end(d).alias("is_quarter_end"),
-    )
+    return days.select("calendar_date", *[c.alias(name) for name, c in calendar_columns(F.col("calendar_date")).items()])
+
+
+def dates_without_calendar(calendar: DataFrame, dated: dict[str, DataFrame]) -> DataFrame:
+    """``table_name`` and ``report_date`` of every date in the tables that the calendar lacks."""
+    days = calendar.select(F.col("calendar_date").alias("report_date"))
+    dates = [df.where("report_date IS NOT NULL").select(F.lit(n).alias("table_name"), "report_date").distinct() for n, df in dated.items()]
+    return union_all(dates).join(days, "report_date", "left_anti").select("table_name", "report_date")
 
 
 def fact_bank_monthly(staged: DataFrame) -> Checked:

@@ -18,6 +18,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -85,30 +87,68 @@ def _move_into_place(spark: SparkSession, source, target) -> None:
         raise
 
 
+@contextmanager
+def _stored_once(spark: SparkSession, path: str) -> Iterator[str]:
+    """A fresh folder to write to, which is renamed to ``path`` unless writing fails. Refused if ``path`` exists."""
+    if table_exists(spark, path):
+        raise TargetExistsError(path)
+    staging = f"{path.rstrip('/')}._incomplete-{uuid.uuid4().hex}"
+    yield staging
+    fs, jstaging = _hadoop_path(spark, staging)
+    _, jtarget = _hadoop_path(spark, path)
+    fs.mkdirs(jtarget.getParent())
+    _move_into_place(spark, jstaging, jtarget)
+
+
 def store_table(
     spark: SparkSession,
     df: DataFrame,
     path: str,
     quarantine: DataFrame | None = None,
+    accept: Callable[[DataFrame], None] | None = None,
 ) -> int:
     """Store ``df`` once at ``path`` (with optional rejected rows) and return its row count.
 
     Raises :class:`TargetExistsError` before writing anything when ``path``
-    is already stored. The count is read back from the committed files.
+    is already stored. ``accept`` sees the written rows before anyone can read
+    them at ``path``, and keeps them from it by raising. The count is read
+    back from the committed files.
     """
-    if table_exists(spark, path):
-        raise TargetExistsError(path)
-    staging = f"{path.rstrip('/')}._incomplete-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(staging)
-    if quarantine is not None:
-        quarantine.write.mode("errorifexists").parquet(quarantine_path(staging))
-    fs, jstaging = _hadoop_path(spark, staging)
-    _, jtarget = _hadoop_path(spark, path)
-    fs.mkdirs(jtarget.getParent())
-    _move_into_place(spark, jstaging, jtarget)
+    with _stored_once(spark, path) as staging:
+        df.write.mode("errorifexists").parquet(staging)
+        if quarantine is not None:
+            quarantine.write.mode("errorifexists").parquet(quarantine_path(staging))
+        if accept is not None:
+            accept(spark.read.parquet(staging))
     return spark.read.parquet(path).count()
 
 
+def store_together(
+    spark: SparkSession,
+    tables: dict[str, DataFrame],
+    path: str,
+    quarantines: dict[str, DataFrame] | None = None,
+    partition_by: dict[str, list[str]] | None = None,
+) -> None:
+    """Store several tables as ``{path}/{name}``, so that readers find all of them or none.
+
+    ``quarantines`` holds the rejected rows of some tables, ``partition_by``
+    the columns whose values name the folders of others.
+    """
+    with _stored_once(spark, path) as staging:
+        for name, df in tables.items():
+            df.write.mode("errorifexists").partitionBy(*(partition_by or {}).get(name, [])).parquet(f"{staging}/{name}")
+        for name, df in (quarantines or {}).items():
+            df.write.mode("errorifexists").parquet(quarantine_path(f"{staging}/{name}"))
+
+
+def stored_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what is stored directly under ``path``, in order; none if there is no such folder."""
+    fs, jpath = _hadoop_path(spark, path)
+    names = [s.getPath().getName() for s in fs.listStatus(jpath)] if fs.exists(jpath) else []
+    return sorted(n for n in names if "._incomplete-" not in n and not n.startswith("_"))
+
+
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
     """Read a table stored by :func:`store_table`."""
     return spark.read.parquet(path)

@@ -22,11 +22,14 @@ import re
 import sys
 import zipfile
 from collections.abc import Iterator
+from itertools import batched, chain
+from typing import NamedTuple
 from xml.etree import ElementTree as ET
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SHEET_ROW_SCHEMA = "workbook string, path string, sheet_name string, row_number int, cells array<string>"
 
@@ -94,16 +97,37 @@ def _cell_text(cell: ET.Element, shared: list[str]) -> str | None:
     return value
 
 
-def parse_sheet(data: io.BufferedIOBase, shared: list[str]) -> list[tuple[int, dict[int, str]]]:
-    """(row number, {column number: text}) for every row element of one sheet part.
+class CellRange(NamedTuple):
+    """A block of cells; rows and columns are numbered from 1, and both ends belong to it."""
+
+    first_row: int
+    last_row: int
+    first_column: int
+    last_column: int
+
+    @classmethod
+    def parse(cls, text: str) -> CellRange:
+        """``A10:IQ322`` and the like."""
+        (left, top), (right, bottom) = _CELL_REF.findall(text.upper())
+        return cls(int(top), int(bottom), column_number(left), column_number(right))
+
+
+def parse_sheet(data: io.BufferedIOBase, shared: list[str]) -> Iterator[tuple[int, dict[int, str]]]:
+    """(row number, {column number: text}) for every row element of one sheet part, one at a time.
 
     Rows and cells may lack a reference; they then follow the one before.
     """
-    rows, r = [], 0
-    for _, el in ET.iterparse(data):
-        if _local(el.tag) != "row":
+    r, rows = 0, None
+    for event, el in ET.iterparse(data, ("start", "end")):
+        tag = _local(el.tag)
+        if event == "start":
+            rows = el if tag == "sheetData" else rows
             continue
-        r = int(el.get("r") or r + 1)
+        if tag != "row":
+            continue
+        last, r = r, int(el.get("r") or r + 1)
+        if r <= last:
+            raise ValueError(f"sheet rows out of order: {r} after {last}")
         cells, column = {}, 0
         for c in el:
             if _local(c.tag) != "c":
@@ -113,35 +137,58 @@ def parse_sheet(data: io.BufferedIOBase, shared: list[str]) -> list[tuple[int, d
             text = _cell_text(c, shared)
             if text is not None:
                 cells[column] = text
-        rows.append((r, cells))
-        el.clear()
-    return rows
+        yield r, cells
+        # Rows that were read would otherwise stay in their parent.
+        (el if rows is None else rows).clear()
+
+
+def _used_range(data: io.BufferedIOBase, shared: list[str]) -> CellRange:
+    """From A1 to the last row element and the last column with text."""
+    last, width = 0, 0
+    for last, cells in parse_sheet(data, shared):
+        width = max(width, *cells) if cells else width
+    return CellRange(1, last, 1, width)
+
 
+def parse_workbook(name: str, path: str, content: bytes, sheets: dict[str, CellRange | None] | None = None) -> Iterator[tuple]:
+    """Every row of the chosen sheets, or of all, in order.
 
-def parse_workbook(name: str, path: str, content: bytes, sheets: list[str] | None = None) -> Iterator[tuple]:
-    """Every row of every (chosen) sheet, from row 1 to the last used row, padded to the used width."""
+    A sheet with a range gives all rows of the range, empty ones too; another
+    one gives its rows up to the last used one, padded to the used width. Only
+    one row is held at a time.
+    """
     archive = zipfile.ZipFile(io.BytesIO(content))
     shared = _shared_strings(archive)
     for sheet_name, part in _sheet_parts(archive):
         if sheets is not None and sheet_name.strip() not in sheets:
             continue
+        area = (sheets or {}).get(sheet_name.strip())
+        if area is None:
+            with archive.open(part) as f:
+                area = _used_range(f, shared)
+        columns = range(area.first_column, area.last_column + 1)
+        due = area.first_row
         with archive.open(part) as f:
-            rows = dict(parse_sheet(f, shared))
-        if not rows:
-            continue
-        width = max((max(c) for c in rows.values() if c), default=0)
-        for r in range(1, max(rows) + 1):
-            cells = rows.get(r, {})
-            yield (name, path, sheet_name, r, [cells.get(i) for i in range(1, width + 1)])
+            for r, cells in chain(parse_sheet(f, shared), [(area.last_row + 1, {})]):
+                for empty in range(due, min(r, area.last_row + 1)):
+                    yield name, path, sheet_name, empty, [None] * len(columns)
+                if r > area.last_row:
+                    break
+                if r >= area.first_row:
+                    yield name, path, sheet_name, r, [cells.get(i) for i in columns]
+                due = max(due, r + 1)
 
 
-def read_workbooks(spark: SparkSession, folder: str, sheets: list[str] | None = None) -> DataFrame:
+def read_workbooks(spark: SparkSession, folder: str, sheets: list[str] | dict[str, str] | None = None) -> DataFrame:
     """All ``.xlsx`` workbooks under ``folder`` as one table of text sheet rows.
 
-    The parser is shipped to the Python workers by value, so executors need
-    only PySpark and pandas installed, not this package.
+    ``sheets`` names the sheets to read, and may give each a range of cells
+    such as ``A10:IQ322``. The parser is shipped to the Python workers by
+    value, so executors need only PySpark and pandas installed, not this
+    package. Rows leave the workers a thousand at a time.
     """
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    ranges = {s: CellRange.parse(sheets[s]) if isinstance(sheets, dict) else None for s in sheets} if sheets is not None else None
     files = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", "*.xlsx")
@@ -153,8 +200,41 @@ def read_workbooks(spark: SparkSession, folder: str, sheets: list[str] | None =
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
-                rows = list(parse_workbook(posixpath.basename(path), path, bytes(content), sheets))
-                if rows:
+                for rows in batched(parse_workbook(posixpath.basename(path), path, bytes(content), ranges), 1000):
                     yield pd.DataFrame(rows, columns=["workbook", "path", "sheet_name", "row_number", "cells"])
 
     return files.mapInPandas(parse, SHEET_ROW_SCHEMA)
+
+
+def compare_with_workbooks(stored: DataFrame, folder: str, ranges: dict[str, str]) -> DataFrame:
+    """Whether stored sheet rows still equal the ranges of the workbooks they came from, cell for cell.
+
+    One row per workbook and sheet of ``ranges``. Rows are paired one to one,
+    so a row stored twice fails. Empty text counts as no cell. The sides are
+    stacked and counted per row, so whole rows are shuffled once.
+    """
+    sheet = ["workbook", "sheet_name"]
+    areas = {name: CellRange.parse(text) for name, text in ranges.items()}
+
+    def shaped(area: CellRange) -> Column:
+        """The range's cells of a stored row: missing ones NULL, as in the files."""
+        columns = F.sequence(F.lit(area.first_column), F.lit(area.last_column))
+        return F.transform(columns, lambda i: F.nullif(F.try_element_at("cells", i), F.lit("")))
+
+    cells, inside = F.lit(None).cast("array<string>"), F.lit(False)
+    for name, area in areas.items():
+        cells = F.when(F.col("sheet_name") == name, shaped(area)).otherwise(cells)
+        inside |= (F.col("sheet_name") == name) & F.col("row_number").between(area.first_row, area.last_row)
+    files = read_workbooks(stored.sparkSession, folder, ranges).where(F.col("sheet_name").isin(list(ranges)))
+    files = files.withColumn("cells", F.transform("cells", lambda x: F.nullif(x, F.lit(""))))
+    kept = stored.where(inside).select(*sheet, "row_number", cells.alias("cells"))
+    sides = files.select(*sheet, "row_number", "cells", F.lit(1).alias("n"), F.lit(0).alias("m")).union(kept.select("*", F.lit(0), F.lit(1)))
+    per_row = sides.groupBy(*sheet, "row_number", "cells").agg(F.sum("n").alias("n"), F.sum("m").alias("m"))
+    counts = per_row.groupBy(*sheet).agg(
+        F.sum("n").alias("workbook_rows"),
+        F.sum("m").alias("stored_rows"),
+        F.sum(F.greatest(F.col("n") - F.col("m"), F.lit(0))).alias("only_in_workbook"),
+        F.sum(F.greatest(F.col("m") - F.col("n"), F.lit(0))).alias("only_in_stored"),
+    )
+    same = (F.col("only_in_workbook") == 0) & (F.col("only_in_stored") == 0)
+    return counts.withColumn("status", F.when(same, F.lit("PASS")).otherwise(F.lit("FAIL")))

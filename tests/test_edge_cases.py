@@ -41,7 +41,7 @@ def test_second_writer_fails_and_leaves_the_first_table(spark, scratch, monkeypa
 def test_rows_and_cells_without_references_keep_their_places():
     xml = b"<d><row><c><v>1</v></c><c/><c><v>3</v></c></row><row r='4'><c r='B4'><v>5</v></c><c><v>6</v></c></row><row><c><is><t>x</t><rPh><t>hint</t></rPh></is></c></row></d>"
     xml = xml.replace(b"<c><is>", b"<c t='inlineStr'><is>")
-    assert parse_sheet(io.BytesIO(xml), []) == [(1, {1: "1", 3: "3"}), (4, {2: "5", 3: "6"}), (5, {1: "x"})]
+    assert list(parse_sheet(io.BytesIO(xml), [])) == [(1, {1: "1", 3: "3"}), (4, {2: "5", 3: "6"}), (5, {1: "x"})]
 
 
 def test_a_missing_bank_code_selects_nothing(spark):
