@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.llm.texts import LOWER, limit_batches, settle
+from ledgerlens.llm.texts import LOWER, give_back_memory, limit_batches, settle
 
 SEED = 42
 SEGMENTS = ((0, 22), (22, 21), (43, 21))
@@ -52,7 +52,9 @@ def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
 
     @F.arrow_udf(T.LongType())
     def of(texts: pa.Array) -> pa.Array:
-        return pa.array(np.array([simhash(t.as_py(), shingle) for t in texts], np.uint64).view(np.int64))
+        prints = np.array([simhash(t.as_py(), shingle) for t in texts], np.uint64).view(np.int64)
+        give_back_memory()
+        return pa.array(prints)
 
     limit_batches(docs.sparkSession)
     text = F.col("text").cast("string")

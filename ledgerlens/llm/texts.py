@@ -6,6 +6,7 @@ Python object is made per word.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from ledgerlens.sources.store import work_root
 
 SLICE_BYTES = 1 << 18
+_C = ctypes.CDLL(None)
 _BASE = 0x9E3779B97F4A7C15
 #: Upper-case ASCII letters to lower case; all other bytes stay.
 LOWER = np.arange(256, dtype=np.uint8)
@@ -32,6 +34,13 @@ class Slice(NamedTuple):
     limits: np.ndarray
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system. Spark keeps Python workers that wait for their next task, several for each core."""
+    pa.default_memory_pool().release_unused()
+    if hasattr(_C, "malloc_trim"):
+        _C.malloc_trim(0)
+
+
 def slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[Slice]:
     """Split a text column into runs of about ``most`` bytes; a longer text is a run of its own. NULL is empty."""
     texts = texts.cast(pa.large_string()).fill_null("")
@@ -42,6 +51,7 @@ def slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[Slice]:
         j = max(i + 1, int(np.searchsorted(limits, limits[i] + most, "right")) - 1)
         yield Slice(i, data[limits[i] : limits[j]], limits[i : j + 1] - limits[i])
         i = j
+    give_back_memory()
 
 
 def word_spans(part: Slice, is_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
