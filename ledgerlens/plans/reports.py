@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.measures import growth, latest_per_group, period_totals, ratio, scaled, select_rows, with_prior
+from ledgerlens.sources.store import work_root
 
 REPORT_COLUMNS = ["view", "bank_code", "report_date", "measure", "value"]
 
@@ -254,7 +255,9 @@ def measure_check(fact: DataFrame, expectations: DataFrame) -> DataFrame:
     growth). An expected NULL passes only on a NULL actual. Cards are
     computed once per distinct selection, however many checks share it.
     """
-    keyed = expectations.withColumn("_sel", selection_key(F.col("banks"), F.col("month")))
+    # Expectations are read twice, and may come from a long plan.
+    work_root(expectations.sparkSession)
+    keyed = expectations.withColumn("_sel", selection_key(F.col("banks"), F.col("month"))).checkpoint()
     selections = keyed.select(F.col("_sel").alias("check_id"), "banks", "month").dropDuplicates(["check_id"])
     cards = selection_cards(fact, selections).withColumnRenamed("check_id", "_sel")
     actual = F.lit(None).cast("double")
