@@ -138,7 +138,9 @@ def mix_sources(
 
     counts = sources.where("draws > 0").select("number", "blocks", "key", F.posexplode(dealt("draws", "key")).alias("shard", "count"))
     before = F.sum("count").over(Window.partitionBy("number").orderBy("shard")) - F.col("count")
-    runs = counts.withColumn("first_draw", before).where("count > 0").repartition(F.col("number"), F.col("shard"))
+    # A few runs become very many draws, so they are spread by a fixed number of tasks.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    runs = counts.withColumn("first_draw", before).where("count > 0").repartition(tasks, "number", "shard")
     draws = runs.select("number", "blocks", "key", "shard", F.explode(F.sequence("first_draw", F.col("first_draw") + F.col("count") - 1)).alias("draw"))
     draws = draws.select("number", "shard", "draw", chosen("draw", "blocks", "key").alias("block"))
 
