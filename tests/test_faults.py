@@ -40,6 +40,8 @@ def test_duplicate_dimension_row_fails_relationships_and_star_join(base):
     assert rel["bank_to_bank_monthly"] == "FAIL" and rel["date_to_bank_monthly"] == "PASS"
     inv = statuses(acceptance.table_inventory(damaged), "table_name")
     assert inv["dim_bank"] == "FAIL"
+    assert set(statuses(acceptance.star_join_audit(base), "frequency").values()) == {"PASS"}
+    assert "FAIL" in statuses(acceptance.star_join_audit(damaged), "frequency").values()
 
 
 def test_removed_calendar_date_is_unmatched(base):
