@@ -1,10 +1,8 @@
 """Releases of a table, sheet ranges as tables, and workbook ranges, on small made-up data with faults."""
 
 import datetime as dt
-import io
 import os
 import tracemalloc
-import zipfile
 from decimal import Decimal
 
 import pytest
@@ -15,7 +13,7 @@ from ledgerlens.plans import columns as C
 from ledgerlens.plans.releases import KEY, adopt_panel_release, release_issues
 from ledgerlens.sources.releases import ReleaseRejectedError, current_release, read_release
 from ledgerlens.sources.sheet_tables import load_sheet_tables, read_sheet_table
-from ledgerlens.sources.workbook import compare_with_workbooks, parse_workbook
+from ledgerlens.sources.workbook import CellRange, compare_with_workbooks, parse_workbook
 
 from tests.test_workbook import write_book
 
@@ -101,9 +99,6 @@ def test_a_cell_in_the_last_row_needs_no_memory(scratch):
     write_book(path, {"S": '<row r="1"><c r="A1"><v>1</v></c></row><row r="1048576"><c r="XFD1048576"><v>2</v></c></row>'})
     with open(path, "rb") as f:
         content = f.read()
-    assert zipfile.is_zipfile(io.BytesIO(content))
-    from ledgerlens.sources.workbook import CellRange
-
     tracemalloc.start()
     top = [r[4] for r in parse_workbook("far", path, content, {"S": CellRange.parse("A1:B3")})]
     whole = parse_workbook("far", path, content)
