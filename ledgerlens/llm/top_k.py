@@ -4,7 +4,8 @@ Components are rounded down to whole numbers. The index keeps, for a block of
 rows, one bitmap per component and binary digit. A query multiplies and adds
 these bitmaps with bitwise operations only, which gives the digits of all
 scores of the block. The best rows are then read off from the highest digit
-downwards, and ties at the boundary are settled by id.
+downwards, and ties at the boundary are settled by id. Each block's index is
+built once and stored; only these bitmaps travel to the queries.
 """
 
 from __future__ import annotations
@@ -17,25 +18,31 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.texts import settle
+from ledgerlens.llm.texts import limit_batches, settle
 
 
 class BitSlices:
-    """The index of one block: ``rows`` of whole numbers, one line per row."""
-
-    def __init__(self, rows: np.ndarray):
-        self.count = len(rows)
-        self.low = rows.min(axis=0)
-        self.width = int((rows - self.low).max()).bit_length()
-        shifted = np.zeros((-(-self.count // 64) * 64, rows.shape[1]), np.uint64)
-        shifted[: self.count] = rows - self.low
-        digits = [(shifted >> np.uint64(k) & np.uint64(1)).astype(np.uint8) for k in range(self.width)]
+    """The index of one block of ``count`` rows: each component's lowest number, and the digits of what lies above it."""
+
+    def __init__(self, count: int, low: np.ndarray, digits: np.ndarray):
+        self.count, self.low = count, low
+        words = -(-count // 64)
+        self.width = len(digits) // max(1, len(low) * words)
+        self.digits = digits.reshape(len(low), self.width, words)
+        self.all = np.packbits(np.arange(words * 64) < count, bitorder="little").view(np.uint64)
+
+    @classmethod
+    def of(cls, rows: np.ndarray) -> BitSlices:
+        """Index ``rows`` of whole numbers, one line per row."""
+        low = rows.min(axis=0)
+        above = np.zeros((-(-len(rows) // 64) * 64, rows.shape[1]), np.uint64)
+        above[: len(rows)] = rows - low
+        digits = [(above >> np.uint64(k) & np.uint64(1)).astype(np.uint8) for k in range(int(above.max(initial=0)).bit_length())]
         bitmaps = [np.packbits(d, axis=0, bitorder="little").T.copy().view(np.uint64) for d in digits]
-        self.digits = np.stack(bitmaps, 1) if bitmaps else np.zeros((rows.shape[1], 0, len(shifted) // 64), np.uint64)
-        self.all = np.packbits(np.arange(len(shifted)) < self.count, bitorder="little").view(np.uint64)
+        return cls(len(rows), low, np.stack(bitmaps, 1).ravel() if bitmaps else np.zeros(0, np.uint64))
 
     def scores(self, query: np.ndarray) -> list[np.ndarray]:
-        """Digits of all rows' scores, lowest first, less a number that is the same for all rows.
+        """Digits of all rows' scores, lowest first, less ``least(query)``.
 
         A negative factor takes the complement of a component, so that only
         positive numbers are added.
@@ -66,36 +73,41 @@ class BitSlices:
             place += 1
         return out
 
-    def best(self, query: np.ndarray, k: int) -> np.ndarray:
-        """The rows with the ``k`` highest scores, ties to the first ones."""
-        if self.count <= k:
-            return np.arange(self.count)
+    def least(self, query: np.ndarray) -> int:
+        """What ``scores`` leaves out, the same for all rows."""
+        return int(self.low @ query) + int(query[query < 0].sum()) * ((1 << self.width) - 1)
+
+    def best(self, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The rows with the ``k`` highest scores, ties to the first ones, and these scores."""
+        digits = self.scores(query)
         sure, open_ = np.zeros_like(self.all), self.all
-        for digit in reversed(self.scores(query)):
+        for digit in reversed(digits if self.count > k else []):
             ones = open_ & digit
-            many = int(np.bitwise_count(sure | ones).sum())
-            if many > k:
+            if int(np.bitwise_count(sure | ones).sum()) > k:
                 open_ = ones
             else:
                 sure, open_ = sure | ones, open_ & ~digit
-                if many == k:
-                    return self._rows(sure)
         certain = self._rows(sure)
-        return np.concatenate([certain, self._rows(open_)[: k - len(certain)]])
+        rows = np.concatenate([certain, self._rows(open_)[: k - len(certain)]])
+        values = np.full(len(rows), self.least(query), np.int64)
+        for place, digit in enumerate(digits):
+            values += (digit[rows >> 6] >> (rows & 63).astype(np.uint64) & np.uint64(1)).astype(np.int64) << place
+        return rows, values
 
     def _rows(self, bitmap: np.ndarray) -> np.ndarray:
         return np.flatnonzero(np.unpackbits(bitmap.view(np.uint8), bitorder="little"))
 
 
 def _blocks(vectors: DataFrame, size: int) -> DataFrame:
-    """Rows ``dims``, ``block``, ``ids``, ``numbers``: about ``size`` vectors each, dealt by the hash of their id."""
+    """Rows ``dims``, ``block``, ``rows``: about ``size`` vectors each, dealt by the hash of their id."""
     count = F.greatest(F.ceil(F.col("n") / size), F.lit(1))
     sizes = vectors.groupBy("dims").agg(F.count("*").alias("n"))
-    dealt = vectors.join(sizes, "dims").withColumn("block", F.pmod(F.xxhash64("vec_id", "numbers"), count))
+    # One row for each length of vectors: L lengths need at least L * L / 2 numbers, so they are few in any table.
+    dealt = vectors.join(F.broadcast(sizes), "dims").withColumn("block", F.pmod(F.xxhash64("vec_id", "numbers"), count))
     return dealt.groupBy("dims", "block").agg(F.sort_array(F.collect_list(F.struct("vec_id", "numbers"))).alias("rows"))
 
 
-def nearest_by_product(vectors: DataFrame, is_query, k: int = 20, scale: int = 64, rows: int = 16384, queries: int = 512) -> DataFrame:
+def nearest_by_product(vectors: DataFrame, is_query, k: int = 20, scale: int = 64, rows: int = 16384, queries: int = 2048) -> DataFrame:
     """For each vector for which ``is_query`` holds, the ``k`` others with the highest inner product.
 
     ``vectors`` has ``vec_id`` and ``embedding``; other columns are ignored.
@@ -106,35 +118,51 @@ def nearest_by_product(vectors: DataFrame, is_query, k: int = 20, scale: int = 6
     ``score``, ties to the smaller ``vec_id``. Blocks of queries meet blocks of
     rows, never single ones. Scores must fit a long.
     """
+    limit_batches(vectors.sparkSession)
     numbers = F.transform("embedding", lambda x: F.floor(F.lit(float(scale)) * x.cast("double")))
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & finite)
     usable = settle(usable.select("vec_id", numbers.alias("numbers"), F.size("embedding").alias("dims"), is_query.alias("is_query")))
-    index = settle(_blocks(usable, rows))
-    asked = settle(_blocks(usable.where("is_query"), queries))
-    sides = index.groupBy("dims").agg(F.max("block").alias("last_block")), asked.groupBy("dims").agg(F.max("block").alias("last_group"))
-    left = index.join(sides[1], "dims").withColumn("group", F.explode(F.sequence(F.lit(0).cast("long"), F.col("last_group"))))
-    right = asked.join(sides[0], "dims").withColumn("group", F.col("block"))
-    right = right.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("last_block")))).withColumnRenamed("rows", "queries")
+    index = settle(_blocks(usable, rows).mapInArrow(_index, "dims int, block long, ids array<long>, low array<long>, digits binary"))
+    asked = settle(_blocks(usable.where("is_query"), queries)).withColumnRenamed("block", "group")
+
+    # Every block meets every group of queries of its length.
+    blocks, groups = (df.groupBy("dims").agg(F.max(n).alias("last")) for df, n in ((index, "block"), (asked, "group")))
+    up_to_last = F.explode(F.sequence(F.lit(0).cast("long"), F.col("last")))
+    keys, tasks = ["dims", "block", "group"], int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left = index.join(F.broadcast(groups), "dims").withColumn("group", up_to_last).drop("last")
+    right = asked.join(F.broadcast(blocks), "dims").withColumn("block", up_to_last).drop("last")
+    # A stated number of tasks stays: the pairs are small, but take long.
+    pairs = left.repartition(tasks, *keys).join(right.repartition(tasks, *keys), keys).select("ids", "low", "digits", "rows")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for own, asking in zip(batch.column(0), batch.column(1)):
-                ids, table = _table(own)
-                sliced = BitSlices(table)
+            for own, low, digits, asking in zip(*batch.columns):
+                ids = own.values.to_numpy()
+                sliced = BitSlices(len(ids), low.values.to_numpy(), np.frombuffer(digits.as_buffer(), np.uint64))
+                found = []
                 for query_id, query in zip(*_table(asking)):
                     # The query's own rows may be among the best; k more make up for them.
                     spare = k + int(np.searchsorted(ids, query_id, "right") - np.searchsorted(ids, query_id))
-                    best = sliced.best(query, spare)
-                    best = best[ids[best] != query_id]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(best), query_id)), pa.array(ids[best]), pa.array(table[best] @ query)], ["query_id", "vec_id", "score"]
-                    )
-
-    pairs = left.join(right, ["dims", "block", "group"]).select("rows", "queries")
-    found = pairs.repartition(F.xxhash64("rows.vec_id", "queries.vec_id")).mapInArrow(search, "query_id long, vec_id long, score long")
+                    best, scores = sliced.best(query, spare)
+                    other = ids[best] != query_id
+                    found.append((np.full(int(other.sum()), query_id), ids[best[other]], scores[other]))
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], ["query_id", "vec_id", "score"])
+
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    found = pairs.mapInArrow(search, "query_id long, vec_id long, score long").withColumn("rank", F.row_number().over(order))
+    return found.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+
+def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The stored index of each block."""
+    for batch in batches:
+        for dims, block, rows in zip(*batch.columns):
+            ids, table = _table(rows)
+            sliced = BitSlices.of(table)
+            columns = [pa.array([dims.as_py()], pa.int32()), pa.array([block.as_py()])]
+            columns += [pa.array([x], pa.list_(pa.int64())) for x in (ids, sliced.low)]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array([sliced.digits.tobytes()])], ["dims", "block", "ids", "low", "digits"])
 
 
 def _table(rows: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:

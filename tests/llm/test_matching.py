@@ -136,9 +136,10 @@ def test_top_products_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     rows = [(int(i), [float(x) for x in v], "clash") for i, v in enumerate(rng.normal(0, 0.3, (130, 5)).round(1))]
     rows += [(40, rows[3][1], ""), (200, None, ""), (201, [1.0, None, 1.0, 1.0, 1.0], ""), (202, [float("nan")] * 5, ""), (203, [float("inf")] * 5, ""), (220, [1.0, 2.0], ""), (None, rows[0][1], "")]
+    rows += [(240, [], ""), (241, [], ""), (260, [2.0] * 6, ""), (261, [2.0] * 6, "")]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>, rank string")
     got = nearest_by_product(vectors, F.col("vec_id") % 20 == 0, k=7, rows=50, queries=3).collect()
-    usable = [(i, np.floor(64 * np.array(v)).astype(int)) for i, v, _ in rows if i is not None and v and None not in v and np.isfinite(v).all()]
+    usable = [(i, np.floor(64 * np.array(v)).astype(int)) for i, v, _ in rows if i is not None and v is not None and None not in v and np.isfinite(v).all()]
     want = set()
     for q, a in {(i, tuple(v)) for i, v in usable if i % 20 == 0 and i != 40}:
         scores = sorted((-int(np.dot(a, v)), i) for i, v in usable if i != q and len(v) == len(a))[:7]
