@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.typing import Checked
-from ledgerlens.plans import acceptance, analysis, detail, model, raw_audits, raw_series, rebuild, reports, staged_audits, source_checks, star, suites
+from ledgerlens.plans import acceptance, analysis, detail, drivers, matrix, model, raw_audits, raw_series, rebuild, reports, staged_audits, source_checks, star, suites
 from ledgerlens.sources import export
 from ledgerlens.plans.pipeline import BankingModel
 from ledgerlens.sources.sheet_tables import load_sheet_tables as load_ranges
@@ -567,3 +567,33 @@ def preview_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     names = {"period": "period_raw", "abn": "abn_raw", "institution_name": "institution_name"}
     names |= {"total_residents_loans_and_finance_leases": "loans_raw", "total_residents_deposits": "deposits_raw"}
     return RawTables(spark, source_dir).madis_raw().select(*[F.col(c).alias(n) for c, n in names.items()]).limit(5)
+
+
+def growth_contributions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each bank's part in the annual growth of total assets."""
+    return drivers.growth_contributions(_model(spark, source_dir).fact_bank_monthly.rows)
+
+
+def rate_phase_balances(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loans and deposits over each stretch of unchanged target rate."""
+    m = _model(spark, source_dir)
+    return drivers.rate_phase_balances(m.fact_macro_monthly.rows, m.fact_bank_monthly.rows)
+
+
+def ratio_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quartiles of the published ratios per sector and quarter."""
+    m = _model(spark, source_dir)
+    return drivers.ratio_distribution(m.fact_bank_quarterly.rows, m.dim_bank)
+
+
+def missing_month_causes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Why registered banks lack months in the monthly fact."""
+    m = _model(spark, source_dir)
+    staged = m.stage_bank_monthly.classified.withColumnRenamed("_raw_institution_name", "institution_name")
+    return drivers.missing_month_causes(staged, m.fact_bank_monthly.rows)
+
+
+def measure_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All report measures for all banks, each sector and each bank, over all dates and by calendar year."""
+    m = _model(spark, source_dir)
+    return matrix.measure_matrix(m.dim_bank, m.fact_bank_monthly.rows, m.fact_bank_quarterly.rows, m.fact_macro_monthly.rows)
