@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.typing import Checked
-from ledgerlens.plans import acceptance, analysis, detail, drivers, matrix, model, raw_audits, raw_series, rebuild, reports, staged_audits, source_checks, star, suites
+from ledgerlens.plans import acceptance, analysis, detail, drivers, matrix, model, publication, raw_audits, raw_series, rebuild, register_refresh, reports, staged_audits, source_checks, star, suites
 from ledgerlens.sources import export
 from ledgerlens.plans.pipeline import BankingModel
 from ledgerlens.sources.sheet_tables import load_sheet_tables as load_ranges
@@ -597,3 +597,15 @@ def measure_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     """All report measures for all banks, each sector and each bank, over all dates and by calendar year."""
     m = _model(spark, source_dir)
     return matrix.measure_matrix(m.dim_bank, m.fact_bank_monthly.rows, m.fact_bank_quarterly.rows, m.fact_macro_monthly.rows)
+
+
+def publish_report_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the whole model with report types and confirm its row counts and missing values."""
+    return publication.publish_report_tables(_model(spark, source_dir), f"{run_location(spark, 'report_tables')}/model")
+
+
+def series_register_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the register that the detail sheets propose, and list what it changes in the current one."""
+    raw, path = RawTables(spark, source_dir), f"{run_location(spark, 'register')}/series_register"
+    store_table(spark, register_refresh.proposed_register(raw.sheet_rows()), path)
+    return register_refresh.register_changes(raw.series_register(), read_stored(spark, path))

@@ -219,20 +219,13 @@ def relationship_audit(model: BankingModel) -> DataFrame:
     for name, (parent, fact, key) in rels.items():
         parent_keys = key_counts(parent, ["_key"], "_p")
         fact_keys = key_counts(fact.select(F.col(key).alias("_key")), ["_key"], "_n")
-        joined = fact_keys.join(parent_keys, "_key", "left")
-        fact_side = joined.agg(
+        # Parent keys without facts stay, so that one pass counts both sides.
+        joined = fact_keys.join(parent_keys, "_key", "full")
+        counts = joined.agg(
             F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("fact_rows"),
             F.coalesce(F.sum(F.col("_n") * F.coalesce("_p", F.lit(1))), F.lit(0)).cast("bigint").alias("joined_rows"),
             F.coalesce(F.sum(F.when(F.col("_p").isNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias("unmatched_rows"),
-        )
-        bad = parent_keys.agg(F.count_if(F.col("_key").isNull() | (F.col("_p") > 1)).alias("v"))
-        counts = one_row(
-            {
-                "fact_rows": fact_side.select("fact_rows"),
-                "joined_rows": fact_side.select("joined_rows"),
-                "unmatched_rows": fact_side.select("unmatched_rows"),
-                "bad_parent_keys": bad,
-            }
+            F.count_if(F.col("_p").isNotNull() & (F.col("_key").isNull() | (F.col("_p") > 1))).alias("bad_parent_keys"),
         )
         parts.append(counts.select(F.lit(name).alias("relationship_name"), "*"))
     out = union_all(parts)

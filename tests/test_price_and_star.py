@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators.constraints import enforce_constraints
 from ledgerlens.operators.ranking import top_values_per_group
-from ledgerlens.plans import detail, model
+from ledgerlens.plans import detail, model, publication, register_refresh
 from ledgerlens.plans.source_checks import capital_cards
 from ledgerlens.plans.star import FACTS, selected_facts, selection_coverage
 from ledgerlens.plans.suites import date_dimension_audit, fact_reconciliation, price_detail_acceptance
@@ -164,3 +164,38 @@ def test_one_selection_filters_every_fact_and_prunes_folders(spark, scratch):
     for fact in found.values():
         assert "dynamicpruning" in fact._jdf.queryExecution().executedPlan().toString()
     assert selection_coverage(selected_facts(spark, path)).agg(F.sum("row_count")).head()[0] == 18
+
+
+def test_register_is_refreshed_from_the_sheets(spark):
+    # Made-up sheet: a series that starts late, one without numbers, and a row that arrives twice.
+    sheets, _ = price_tables(spark, {(0, 1): None, (1, 1): "n.p.", **{(k, 2): None for k in range(312)}}, repeat=True)
+    proposed = register_refresh.proposed_register(sheets)
+    entries = {r.series_id: (r.category_name, r.metric, r.unit, r.expected_start, r.expected_numeric_count) for r in proposed.collect()}
+    assert entries == {"i": ("Food", "Index Numbers", "Index Numbers", ENDS[2], 310), "c": ("Food", "Percentage Change from Previous Period", "Percent", None, 0)}
+    _, register = price_tables(spark, register={"i": {"category": "Fuel", "start": ENDS[2], "count": 310}, "gone": {"start": None, "count": 7}})
+    got = {tuple(r)[2:] for r in register_refresh.register_changes(register, proposed).collect()}
+    assert got == {
+        ("i", "category_name", "corrected", "Fuel", "Food"),
+        ("gone", "category_name", "retired", "Food", None),
+        ("gone", "metric", "retired", "Index Numbers", None),
+        ("gone", "unit", "retired", "Percent", None),
+        ("gone", "expected_numeric_count", "retired", "7", None),
+        ("c", "category_name", "added", None, "Food"),
+        ("c", "metric", "added", None, "Percentage Change from Previous Period"),
+        ("c", "unit", "added", None, "Percent"),
+        ("c", "expected_numeric_count", "added", None, "0"),
+    }
+    assert register_refresh.register_changes(proposed, proposed).count() == 0
+
+
+def test_lost_rows_and_values_fail_the_publication(spark):
+    model_table = spark.createDataFrame([("a", 0), ("", None), (None, 2)], "name string, n int")
+    types = {"t": {"name": "text", "n": "whole number"}}
+
+    def statuses(stored, table=model_table):
+        return {r.column_name: r.status for r in publication.compare_published({"t": table}, {"t": stored}, types).collect()}
+
+    assert statuses(model_table) == {"name": "PASS", "n": "PASS"}
+    assert statuses(model_table.fillna(0)) == {"name": "PASS", "n": "FAIL"}
+    assert statuses(model_table.limit(2)) == {"name": "FAIL", "n": "FAIL"}
+    assert statuses(model_table.limit(0), model_table.limit(0)) == {"name": "FAIL", "n": "FAIL"}
