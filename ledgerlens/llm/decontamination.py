@@ -1,7 +1,7 @@
 """Removal of benchmark passages from documents, found with an FM-index per shard of documents.
 
 A window is a run of consecutive words of a benchmark item. Documents are
-indexed in shards of a few megabytes: the words that the benchmark also has
+indexed in shards of a quarter megabyte: the words that the benchmark also has
 become numbers, and stretches too short for any window are left out, as no
 window can occur there. All windows are searched backwards at once through
 the ranks of a wavelet matrix; sampled suffix positions tell where they are.
@@ -165,11 +165,11 @@ class Windows:
             yield b - a, n, sorted(found.get(i, ())), *spans
 
 
-def benchmark_hits(benchmark: DataFrame, size: int = 10, most_chars: int = 64 << 20) -> list:
+def benchmark_hits(benchmark: DataFrame, size: int = 10, most_chars: int = 2 << 20) -> list:
     """Functions from a text column to its hits, one for each ``most_chars`` characters of ``benchmark`` (``item_id``, ``text``).
 
-    The benchmark's windows go to every executor, hence the limit for one
-    function; a longer benchmark gives more functions, whose hits are merged.
+    The benchmark's windows go to every executor and take about a hundred
+    bytes for each character, hence the limit for one function; a longer benchmark gives more functions, whose hits are merged.
     """
     limit_batches(benchmark.sparkSession)
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("text IS NOT NULL")

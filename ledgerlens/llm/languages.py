@@ -314,14 +314,17 @@ def train_language_model(docs: DataFrame, usual: float = 0.999, slack: float = 1
     """Learn from the rows of ``docs`` that have ``lang`` and ``text``.
 
     All their n-grams count. Up to ``most`` different ones, over all languages,
-    make a model that goes to every executor; more stay in a stored table. A
+    make a model that goes to every executor; more stay in a stored table. As
+    that model has a number for every n-gram in every language, fewer n-grams
+    fit from the seventeenth language on. A
     language's limit for rejection is the entropy that a share ``usual`` of all
     texts found to be in it stay under, times ``slack``. Without ``rejecting``
     there are no limits, which saves reading the texts once more.
     """
     limit_batches(docs.sparkSession)
     stored = settle(count_ngrams(docs))
-    model = StoredLanguageModel(stored) if stored.count() > most else _collected(stored)
+    rows, languages = stored.agg(F.count("*"), F.count_distinct("lang")).head()
+    model = StoredLanguageModel(stored) if rows * max(16, languages) > 16 * most else _collected(stored)
     if rejecting and model.languages:
         found = identified(docs.where("lang IS NOT NULL").select("text"), model).where("found.entropy IS NOT NULL")
         for lang, entropy in found.groupBy("found.language").agg(F.percentile_approx("found.entropy", usual, 100_000)).collect():

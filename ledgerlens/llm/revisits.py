@@ -68,19 +68,22 @@ def resolve_revisits(records: DataFrame, slices: int = 64) -> DataFrame:
             "record_id", (F.col("record_type") == "revisit").alias("revisit"), "url", "fetched", parse_headers(F.col("headers")).alias("own"), address.alias("address")
         )
     )
-    limits = known.agg(F.percentile_approx(F.unix_micros("fetched"), [k / slices for k in range(1, slices)], 10_000)).head()[0] or []
+    # Records without address or time meet nothing; under one key they would be a group of any size.
+    has_place = (F.col("address") != "") & F.col("fetched").isNotNull()
+    placed, lost = known.where(has_place), known.where(F.col("revisit") & ~has_place)
+    limits = placed.agg(F.percentile_approx(F.unix_micros("fetched"), [k / slices for k in range(1, slices)], 10_000)).head()[0] or []
     time = F.unix_micros("fetched")
-    in_slice = known.withColumn("slice", F.size(F.filter(F.array(*[F.lit(x) for x in sorted(set(limits))]).cast("array<bigint>"), lambda x: x <= time)))
-    stored = F.when(~F.col("revisit") & F.col("fetched").isNotNull() & (F.col("address") != ""), F.struct("fetched", "record_id"))
+    in_slice = placed.withColumn("slice", F.size(F.filter(F.array(*[F.lit(x) for x in sorted(set(limits))]).cast("array<bigint>"), lambda x: x <= time)))
+    stored = F.when(~F.col("revisit"), F.struct("fetched", "record_id"))
     timed = in_slice.withColumn("stored", stored)
     ends = timed.groupBy("address", "slice").agg(F.max("stored").alias("last"))
     earlier = Window.partitionBy("address").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     ends = ends.select("address", "slice", F.max("last").over(earlier).alias("carried"))
     before = Window.partitionBy("address", "slice").orderBy(F.unix_micros("fetched")).rangeBetween(Window.unboundedPreceding, -1)
     matched = timed.withColumn("inside", F.max("stored").over(before)).where("revisit").join(ends, ["address", "slice"])
-    matched = matched.withColumn("response_id", F.when(F.col("fetched").isNotNull(), F.coalesce("inside", "carried")["record_id"]))
+    matched = matched.withColumn("response_id", F.coalesce("inside", "carried")["record_id"])
 
-    responses = known.where(~F.col("revisit")).select(F.col("record_id").alias("response_id"), F.col("own").alias("stored_headers"))
+    responses = placed.where(~F.col("revisit")).select(F.col("record_id").alias("response_id"), F.col("own").alias("stored_headers"))
     checked = matched.select("record_id", "url", "fetched", "own", "response_id").join(responses, "response_id", "left")
     agree = _validators_agree(F.col("own"), F.col("stored_headers"))
     outcome = F.when(F.col("response_id").isNull(), "no_response").when(agree, "resolved").otherwise("validator_mismatch")
@@ -89,4 +92,7 @@ def resolve_revisits(records: DataFrame, slices: int = 64) -> DataFrame:
     bodies = records.select(F.col("record_id").alias("_stored"), "body")
     out = checked.withColumn("_use", F.when(done, F.col("response_id"))).join(bodies, F.col("_use") == F.col("_stored"), "left")
     headers = F.when(done, merged_headers(F.col("own"), F.col("stored_headers"))).otherwise(F.col("own"))
-    return out.select("record_id", "url", "fetched", "outcome", "response_id", headers.alias("headers"), "body")
+    out = out.select("record_id", "url", "fetched", "outcome", "response_id", headers.alias("headers"), "body")
+    nothing = {"response_id": out.schema["response_id"].dataType, "body": out.schema["body"].dataType}
+    lost = lost.select("record_id", "url", "fetched", F.lit("no_response").alias("outcome"), F.col("own").alias("headers"), *[F.lit(None).cast(t).alias(c) for c, t in nothing.items()])
+    return out.unionByName(lost)
