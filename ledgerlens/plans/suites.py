@@ -152,13 +152,17 @@ INDEX, CHANGE = "Index Numbers", "Percentage Change from Previous Period"
 #: Metric, unit and sheet of every kind of detail series.
 DETAIL_KINDS = [(INDEX, INDEX, "Data1"), (CHANGE, "Percent", "Data1"), (CHANGE, "Percent", "Data2"), (CONTRIBUTION, "Percent", "Data2")]
 
+#: Quarters whose rows are counted side by side in one group.
+QUARTERS_TOGETHER = 40
+
 
 def price_detail_acceptance(staged: DataFrame, series_register: DataFrame) -> DataFrame:
     """Accept the staged price detail: keys, metadata, kinds of series, calendars and missing values.
 
     How many values may be missing follows from the register. Rows are reduced
-    to one per series and quarter, then to one per series, before they are
-    added up.
+    to one per series and ten years, with a count for each quarter, then to one
+    per series, before they are added up. A group per series and quarter would
+    be a group per row, and the groups are held in memory.
     """
     kind = F.concat_ws("\n", "metric", "unit", "source_sheet")
     no_kind = ~kind.isin(["\n".join(k) for k in DETAIL_KINDS]) | _any([F.col(c).isNull() for c in ("metric", "unit", "source_sheet")])
@@ -172,13 +176,26 @@ def price_detail_acceptance(staged: DataFrame, series_register: DataFrame) -> Da
         **{name: (metric == m) & value.isNull() for name, m in missing.items()},
     }
     series = ["workbook", "source_sheet", "series_id"]
-    per_quarter = staged.groupBy(*series, "report_date").agg(F.count(F.lit(1)).alias("_rows"), *[F.count_if(_true(c)).alias(n) for n, c in checks.items()])
-    per_series = per_quarter.groupBy(*series).agg(
-        F.count_if(F.col("_rows") > 1).alias("duplicate_series_quarters"),
-        F.sum("_rows").alias("_rows"),
-        F.count("report_date").alias("_dates"),
+    quarter = quarter_index("report_date")
+    in_quarter = [f"_quarter_{k}" for k in range(QUARTERS_TOGETHER)]
+    per_span = staged.groupBy(*series, F.floor(quarter / QUARTERS_TOGETHER).alias("_span")).agg(
+        F.count(F.lit(1)).alias("_rows"),
         F.min("report_date").alias("_first"),
         F.max("report_date").alias("_last"),
+        *[F.count_if(quarter % QUARTERS_TOGETHER == k).alias(n) for k, n in enumerate(in_quarter)],
+        *[F.count_if(_true(c)).alias(n) for n, c in checks.items()],
+    )
+
+    def groups(rows: list[str], least: int) -> Column:
+        """How many of the counts are ``least`` or more."""
+        return F.sum(F.size(F.filter(F.array(*rows), lambda n: n >= least)))
+
+    per_series = per_span.groupBy(*series).agg(
+        groups([*in_quarter, "missing_dates"], 2).alias("duplicate_series_quarters"),
+        F.sum("_rows").alias("_rows"),
+        groups(in_quarter, 1).alias("_dates"),
+        F.min("_first").alias("_first"),
+        F.max("_last").alias("_last"),
         *[F.sum(n).alias(n) for n in checks],
     )
     whole = (F.col("_rows") == DETAIL_QUARTERS) & (F.col("_dates") == DETAIL_QUARTERS)

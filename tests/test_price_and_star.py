@@ -1,6 +1,7 @@
 """Price-detail audits, fact and leaders, calendar and fact checks, and star selections on small made-up rows."""
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
@@ -94,6 +95,19 @@ def test_price_detail_suite_and_fact(spark, scratch):
     assert spark.read.parquet(f"{path}/fact").count() == 623 and spark.read.parquet(quarantine_path(f"{path}/fact")).count() == 4
 
 
+def test_price_detail_suite_groups_many_quarters_at_once(spark):
+    sheets, register = price_tables(spark)
+    staged = detail.stage_price_detail(sheets, register).rows
+    one = staged.where("series_id = 'i'").limit(1)
+    undated = one.withColumn("report_date", F.lit(None).cast("date"))
+    report = price_detail_acceptance(staged.unionAll(undated).unionAll(undated).unionAll(one), register)
+    # Rows without a date are one group; the same place in another ten years is another quarter.
+    found = {r.check_name: r.actual_count for r in report.collect() if r.status == "FAIL"}
+    assert found == {"duplicate_series_quarters": 2, "missing_dates": 2, "series_calendar_mismatches": 1}
+    # A group per date would be one per row.
+    assert not re.search(r"keys=\[[^\]]*report_date", report._jdf.queryExecution().executedPlan().toString())
+
+
 def test_tied_values_share_a_rank_and_stay(spark):
     # Most rows of group 0 are tied, also at the limit; group 2 holds a NULL only.
     rows = [(k % 2, k % 7, k) for k in range(140)] + [(0, 3, k) for k in range(500)] + [(2, None, 1)]
