@@ -10,9 +10,10 @@ def within_ranges(observations: DataFrame, ranges: DataFrame, keys: list[str], d
     """Add ``flag``: whether an observation's date lies in a range of its series, both ends included.
 
     ``ranges`` may hold several ranges for a series. They are brought together
-    first, so no observation is repeated and the join is on ``keys`` alone. The
-    flag is NULL for a series without ranges and for a NULL date.
+    first, so no observation is repeated and the join is on ``keys`` alone. It
+    hashes the ranges, one row per series, so the observations pass unsorted.
+    The flag is NULL for a series without ranges and for a NULL date.
     """
     each = ranges.groupBy(*keys).agg(F.collect_set(F.struct(F.col(first).alias("first"), F.col(last).alias("last"))).alias("_ranges"))
     inside = F.exists("_ranges", lambda r: F.col(date).between(r["first"], r["last"]))
-    return observations.join(each, keys, "left").withColumn(flag, inside).drop("_ranges")
+    return observations.join(each.hint("shuffle_hash"), keys, "left").withColumn(flag, inside).drop("_ranges")

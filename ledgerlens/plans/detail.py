@@ -322,7 +322,8 @@ def series_register_audit(sheet_rows: DataFrame, series_register: DataFrame) ->
     keys = ["workbook", "sheet_name", "series_id"]
     available = register.select(*keys, "expected_start", F.lit(DETAIL_LAST_QUARTER).alias("expected_end"))
     cells = within_ranges(_cell_flags(detail_cells(sheet_rows)), available, keys, "_quarter", "expected_start", "expected_end", "_expected")
-    cells = cells.join(register.select(*keys, "_r_metric"), keys, "left")
+    # One entry per series is small enough to hash, so that the cells need no sorting.
+    cells = cells.join(register.select(*keys, "_r_metric").hint("shuffle_hash"), keys, "left")
     numeric = F.col("_numeric") & F.col("_quarter").isNotNull()
     q = F.when(numeric, F.col("_quarter"))
     is_index = F.col("_r_metric") == F.lit("Index Numbers")

@@ -108,6 +108,12 @@ def test_price_detail_suite_groups_many_quarters_at_once(spark):
     assert not re.search(r"keys=\[[^\]]*report_date", report._jdf.queryExecution().executedPlan().toString())
 
 
+def test_cells_meet_the_register_unsorted(spark):
+    plan = detail.series_register_audit(*price_tables(spark))._jdf.queryExecution().executedPlan().toString()
+    # Both joins of single cells, with the date ranges and with the metrics, hash the series.
+    assert plan.count("ShuffledHashJoin") == 2
+
+
 def test_tied_values_share_a_rank_and_stay(spark):
     # Most rows of group 0 are tied, also at the limit; group 2 holds a NULL only.
     rows = [(k % 2, k % 7, k) for k in range(140)] + [(0, 3, k) for k in range(500)] + [(2, None, 1)]
