@@ -185,16 +185,18 @@ def series_coverage_price_detail(sheet_rows: DataFrame) -> DataFrame:
 
 def sheet_layout_audit(sheet_rows: DataFrame) -> DataFrame:
     """Per sheet with a header: column count, first header and series per metric family."""
-    h = headers(sheet_rows)
-    pos = h.select(
-        "workbook", "sheet_name", "header_cells", F.posexplode_outer("header_cells").alias("_pos", "_h")
-    )
-    fam = family(F.col("sheet_name"), F.col("_pos") + 1)
-    counted = F.col("_h").isNotNull() & (F.col("_pos") >= 1)
-    return pos.groupBy("workbook", "sheet_name").agg(
-        F.first(F.size("header_cells")).cast("int").alias("column_count"),
-        F.first(F.try_element_at("header_cells", F.lit(1))).alias("first_header"),
-        *[F.count_if(counted & (fam == name)).cast("int").alias(f"{name}_columns") for name in ("index", "change", "contribution")],
+    header = F.col("header_cells")
+
+    def columns(name: str) -> Column:
+        """Counted inside the header row: one row per header cell would repeat the whole header."""
+        return F.size(F.filter(header, lambda h, i: h.isNotNull() & (i >= 1) & (family(F.col("sheet_name"), i + 1) == name)))
+
+    return headers(sheet_rows).select(
+        "workbook",
+        "sheet_name",
+        F.size(header).alias("column_count"),
+        F.try_element_at(header, F.lit(1)).alias("first_header"),
+        *[columns(name).alias(f"{name}_columns") for name in ("index", "change", "contribution")],
     )
 
 

@@ -114,6 +114,15 @@ def test_cells_meet_the_register_unsorted(spark):
     assert plan.count("ShuffledHashJoin") == 2
 
 
+def test_sheet_layout_is_counted_inside_the_header_row(spark):
+    index_and_change = ["Series ID", *["s"] * 131, None, "s", "s"]
+    rows = [("w", "Data1", 2, index_and_change)] * 2 + [("w", "Data2", 1, ["Series ID", *["s"] * 15]), ("w", "Other", 1, ["Series ID", "s", None]), ("w", "Notes", 1, ["text", "s"])]
+    layout = detail.sheet_layout_audit(spark.createDataFrame(rows, "workbook string, sheet_name string, row_number int, cells array<string>"))
+    assert sorted(map(tuple, layout.collect())) == [("w", "Data1", 135, "Series ID", 131, 2, 0), ("w", "Data2", 16, "Series ID", 0, 14, 1), ("w", "Other", 3, "Series ID", 0, 1, 0)]
+    # A row per header cell would carry the whole header each time.
+    assert "Generate" not in layout._jdf.queryExecution().executedPlan().toString()
+
+
 def test_tied_values_share_a_rank_and_stay(spark):
     # Most rows of group 0 are tied, also at the limit; group 2 holds a NULL only.
     rows = [(k % 2, k % 7, k) for k in range(140)] + [(0, 3, k) for k in range(500)] + [(2, None, 1)]
